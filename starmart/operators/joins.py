@@ -1,8 +1,15 @@
 """Join helpers for a star schema.
 
-Dimensions are joined with a broadcast hash join only when their size is
-checked to be small; otherwise the plan stays a shuffle join, where adaptive
-execution can still switch strategy at run time and split skewed keys.
+A dimension is broadcast only when its size is known to be small:
+
+* join_dimension leaves the choice to Spark. The planner broadcasts a side
+  whose estimated size is under spark.sql.autoBroadcastJoinThreshold, and
+  adaptive execution re-checks the real size of each shuffled side at run
+  time (spark.sql.adaptive.autoBroadcastJoinThreshold), switching a
+  sort-merge join to a broadcast hash join only then, and splitting skewed
+  partitions of the large side otherwise. No extra counting job runs.
+* checked_broadcast counts rows first, for callers that want the decision
+  fixed in the plan; it reads at most max_rows + 1 rows.
 """
 
 from __future__ import annotations
@@ -14,7 +21,7 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df has at most max_rows rows; reads at most max_rows + 1 rows."""
+    """True when df has at most max_rows rows."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
@@ -23,12 +30,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(df) if is_small(df, max_rows) else df
 
 
-def join_dimension(
-    fact: DataFrame,
-    dim: DataFrame,
-    on: list[str] | str,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact to a dimension on key columns, broadcasting a checked-small dimension."""
-    return fact.join(checked_broadcast(dim, max_rows), on, how)
+def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
+    """Join a fact to a dimension on its unique key; strategy chosen from measured sizes."""
+    return fact.join(dim, on, how)

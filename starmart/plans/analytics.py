@@ -238,7 +238,7 @@ def weekday_revenue_by_store(wh) -> DataFrame:
 
 def order_status_milestones(wh) -> DataFrame:
     """One row per order in the status table with the first time of each lifecycle status."""
-    s = wh.fact_order_status.select("order_id", "status", "status_timestamp")
+    s = wh.statuses
     known = F.col("status").isin(*LIFECYCLE.values())
     return s.groupBy("order_id").agg(
         *[F.min(F.when(F.col("status") == F.lit(v), F.col("status_timestamp"))).alias(f"{k}_at") for k, v in LIFECYCLE.items()],
@@ -249,7 +249,7 @@ def order_status_milestones(wh) -> DataFrame:
 
 def status_funnel_by_store(wh) -> DataFrame:
     """Per store: orders, orders reaching each status, cancelled, and with no status row."""
-    s = wh.fact_order_status.select("order_id", "status")
+    s = wh.statuses.select("order_id", "status")
     flags = s.groupBy("order_id").agg(
         *[F.max((F.col("status") == F.lit(v)).cast("int")).alias(k) for k, v in LIFECYCLE.items()]
     )
@@ -288,7 +288,7 @@ def store_monthly_fulfilment_times(wh) -> DataFrame:
 
 def hourly_order_profile(wh) -> DataFrame:
     """Orders per store by weekday (Monday 0) and hour of their first 'Submitted' time."""
-    sub = status_milestones(wh.fact_order_status.select("order_id", "status", "status_timestamp"), {"submitted": "Submitted"})
+    sub = status_milestones(wh.statuses, {"submitted": "Submitted"})
     j = sub.where(F.col("submitted_at").isNotNull()).join(wh.fact_orders.select("order_id", "store_id"), "order_id")
     return j.groupBy(
         "store_id", F.weekday("submitted_at").cast("int").alias("day_of_week"), F.hour("submitted_at").cast("int").alias("hour")
@@ -298,7 +298,7 @@ def hourly_order_profile(wh) -> DataFrame:
 # Baskets and items ---------------------------------------------------------------------
 
 def _lines_per_order(wh) -> DataFrame:
-    return wh.fact_order_items.groupBy("order_id").agg(
+    return wh.lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.sum("price").cast("decimal(20,2)").alias("lines_total")
     )
 
@@ -329,12 +329,11 @@ def order_amount_reconciliation(wh) -> DataFrame:
 
 def item_revenue_by_month(wh) -> DataFrame:
     """Units, distinct orders and revenue for every item in every calendar month."""
-    per = calendar_lines(wh).groupBy("year", "month", "item_id").agg(
+    per = calendar_lines(wh).groupBy("year", "month", "item_name").agg(
         F.count(F.lit(1)).alias("units"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
     )
-    per = join_dimension(per, wh.dim_items.select("item_id", "item_name"), "item_id")
     return per.select(F.col("year").cast("int"), F.col("month").cast("int"), "item_name", "units", "orders", "revenue")
 
 

@@ -189,13 +189,7 @@ def build_fact_orders(orders: DataFrame, loaded_at: Column) -> DataFrame:
 
 def stage_fact_order_items(order_items: DataFrame, items: DataFrame) -> DataFrame:
     """Kept lines with item_id, price and the price text, numbered in feed order."""
-    kept = order_items.where(valid_row("raw_order_items")).select(
-        "feed_row",
-        F.col("OrderID").alias("order_id"),
-        F.col("ItemName").alias("item_name"),
-        F.col("Price").alias("price_text"),
-        money_amount("Price").alias("price"),
-    )
+    kept = kept_lines(order_items)
     resolved = join_dimension(kept, items.select("item_name", "item_id"), "item_name")
     return dense_ids(resolved, "feed_row", "order_item_id")
 
@@ -207,13 +201,28 @@ def build_fact_order_items(order_items: DataFrame, items: DataFrame, loaded_at:
     )
 
 
-def build_fact_order_status(order_status: DataFrame, loaded_at: Column) -> DataFrame:
-    """Every status change with an order id, a status and a parseable time, numbered in feed order."""
-    kept = order_status.where(valid_row("raw_order_status")).select(
+def kept_lines(order_items: DataFrame) -> DataFrame:
+    """Order lines a load keeps, before numbering: feed_row, order_id, item_name, price_text, price."""
+    return order_items.where(valid_row("raw_order_items")).select(
+        "feed_row",
+        F.col("OrderID").alias("order_id"),
+        F.col("ItemName").alias("item_name"),
+        F.col("Price").alias("price_text"),
+        money_amount("Price").alias("price"),
+    )
+
+
+def kept_statuses(order_status: DataFrame) -> DataFrame:
+    """Status rows a load keeps, before numbering: feed_row, order_id, status, status_timestamp."""
+    return order_status.where(valid_row("raw_order_status")).select(
         "feed_row",
         F.col("OrderID").alias("order_id"),
         F.col("Status").alias("status"),
         parse_timestamp("StatusTimestamp").alias("status_timestamp"),
     )
-    numbered = dense_ids(kept, "feed_row", "status_id")
+
+
+def build_fact_order_status(order_status: DataFrame, loaded_at: Column) -> DataFrame:
+    """Every status change with an order id, a status and a parseable time, numbered in feed order."""
+    numbered = dense_ids(kept_statuses(order_status), "feed_row", "status_id")
     return numbered.select("status_id", "order_id", "status", "status_timestamp", loaded_at.alias("created_at"))

@@ -80,21 +80,19 @@ def monthly_spender_extremes(wh, k: int = 1) -> DataFrame:
 
 
 def calendar_lines(wh) -> DataFrame:
-    """Order lines joined to their order (calendar days only) and item: year, month, item, price."""
+    """Order lines joined to their order (calendar days only): order_id, item_name, price, year, month."""
     orders = wh.fact_orders.where(wh.calendar.contains("order_date")).select(
         "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     )
-    lines = wh.fact_order_items.select("order_id", "item_id", "price")
-    return lines.join(orders, "order_id")
+    return wh.lines.join(orders, "order_id")
 
 
 def monthly_item_popularity(wh, k: int = 2) -> DataFrame:
     """Per calendar month, the k most and k least sold items by line count, ties included."""
-    counts = calendar_lines(wh).groupBy("year", "month", "item_id").agg(
+    counts = calendar_lines(wh).groupBy("year", "month", "item_name").agg(
         F.count(F.lit(1)).alias("order_count"),
         F.sum("price").cast("decimal(20,2)").alias("total_revenue"),
     )
-    counts = join_dimension(counts, wh.dim_items.select("item_id", "item_name"), "item_id")
     by = ["year", "month"]
     most = top_k_with_ties(counts, by, "order_count", k, descending=True)
     least = top_k_with_ties(counts, by, "order_count", k, descending=False)
@@ -115,7 +113,7 @@ def status_milestones(status: DataFrame, names: dict[str, str] | None = None) ->
 
 def fulfilled_orders(wh) -> DataFrame:
     """Orders of fact_orders with all three milestones: store_id, milestone times and durations in seconds."""
-    ms = status_milestones(wh.fact_order_status.select("order_id", "status", "status_timestamp"))
+    ms = status_milestones(wh.statuses)
     ms = ms.where(F.col("submitted_at").isNotNull() & F.col("in_progress_at").isNotNull() & F.col("delivered_at").isNotNull())
     timed = ms.join(wh.fact_orders.select("order_id", "store_id"), "order_id")
     return timed.select(

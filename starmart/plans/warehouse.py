@@ -70,6 +70,20 @@ class Warehouse:
     def fact_order_status(self) -> DataFrame:
         return loaders.build_fact_order_status(self.feeds.order_status, self._at)
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Loaded order lines without surrogate ids: order_id, item_name, price.
+
+        Every kept line's name is in dim_items, so reports group by name
+        directly instead of joining the item dimension.
+        """
+        return loaders.kept_lines(self.feeds.order_items).select("order_id", "item_name", "price")
+
+    @cached_property
+    def statuses(self) -> DataFrame:
+        """Loaded status rows without surrogate ids: order_id, status, status_timestamp."""
+        return loaders.kept_statuses(self.feeds.order_status).select("order_id", "status", "status_timestamp")
+
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
