@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, estimates, quality, reports
+from starmart.plans import analytics, estimates, load, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
+from starmart.session import job_dir
 from starmart.sources.feeds import Feeds
 
 
@@ -247,3 +248,16 @@ def approx_top_items_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def order_audit_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
     return estimates.order_audit_sample(_wh(spark, feed_dir))
+
+
+# Loads and publishing -------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the warehouse into a new run under the session's shared folder."""
+    root = job_dir(spark, "warehouse")
+    return load.build_warehouse(spark, Feeds.from_parquet(spark, feed_dir), root)
+
+
+def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write the four standard reports under the session's shared folder."""
+    return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports"))
