@@ -14,6 +14,7 @@ from starmart.plans import analytics, estimates, load, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources.feeds import Feeds
+from starmart.streaming import jobs as streams
 
 
 def _wh(spark: SparkSession, feed_dir: str) -> Warehouse:
@@ -261,3 +262,35 @@ def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
 def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the four standard reports under the session's shared folder."""
     return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports"))
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def stream_order_status_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_order_status_ingest")
+    return streams.ingest_order_status(spark, f"{feed_dir}/raw_order_status.parquet", out)
+
+
+def stream_orders_first_wins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_orders_first_wins")
+    return streams.ingest_orders_first_wins(spark, f"{feed_dir}/raw_orders.parquet", out)
+
+
+def stream_store_fulfilment_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_store_fulfilment_times")
+    return streams.live_store_fulfilment_times(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
+
+
+def stream_revenue_by_store_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_revenue_by_store_campaign")
+    return streams.live_revenue_by_store_campaign(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_marketing.parquet", out)
+
+
+def stream_hourly_store_submissions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_hourly_store_submissions")
+    return streams.live_hourly_store_submissions(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
+
+
+def stream_late_status_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_late_status_rows")
+    return streams.late_status_rows(spark, f"{feed_dir}/raw_order_status.parquet", out)

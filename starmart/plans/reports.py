@@ -31,7 +31,7 @@ def average_order_value() -> F.Column:
     return (F.col("gross_revenue").cast("double") / F.col("total_orders")).alias("average_order_value")
 
 
-def revenue_by_store_campaign(wh) -> DataFrame:
+def revenue_by_store_campaign(wh, sort: bool = True) -> DataFrame:
     """Gross revenue, order count and average order value per store and campaign.
 
     Orders join their store and campaign on exact id; the campaign's own
@@ -39,18 +39,26 @@ def revenue_by_store_campaign(wh) -> DataFrame:
     guest orders count. Sorted by store, then revenue descending (nulls first).
     """
     per_group = wh.fact_orders.groupBy("store_id", "campaign_id").agg(*revenue_measures())
-    stores = wh.dim_stores.select("store_id", "store_name")
-    campaigns = wh.dim_campaigns.select(
+    return store_campaign_report(per_group, wh.dim_stores, wh.dim_campaigns, sort)
+
+
+def store_campaign_report(per_group: DataFrame, dim_stores: DataFrame, dim_campaigns: DataFrame, sort: bool = True) -> DataFrame:
+    """Finish the store and campaign report from per (store_id, campaign_id) revenue and order counts."""
+    stores = dim_stores.select("store_id", "store_name")
+    campaigns = dim_campaigns.select(
         "campaign_id",
         "target_audience",
         iso_date_text("campaign_start_date").alias("campaign_start"),
         iso_date_text("campaign_end_date").alias("campaign_end"),
     )
     joined = join_dimension(join_dimension(per_group, stores, "store_id"), campaigns, "campaign_id")
-    return joined.select(
+    out = joined.select(
         "store_id", "store_name", "campaign_id", "target_audience", "campaign_start", "campaign_end",
         "gross_revenue", "total_orders", average_order_value(),
-    ).orderBy(F.col("store_id").asc(), F.col("gross_revenue").desc_nulls_first(), F.col("campaign_id").asc())
+    )
+    if not sort:
+        return out
+    return out.orderBy(F.col("store_id").asc(), F.col("gross_revenue").desc_nulls_first(), F.col("campaign_id").asc())
 
 
 def member_orders(wh, in_calendar: bool = False) -> DataFrame:
