@@ -2,9 +2,10 @@
 
 The feeds carry dates meant as DD/MM/YYYY and times as DD/MM/YYYY HH:MM:SS,
 wall clock without zone. Parsing is done with native column expressions:
-a strict regular expression picks the fields and try_make_timestamp_ntz
-checks that they name a real moment, so nothing depends on the session time
-zone or on ANSI mode, and no Python runs per row.
+a strict regular expression checks the shape and rewrites the text in ISO
+field order, and a try_cast to date or timestamp_ntz checks that it names a
+real moment, so nothing depends on the session time zone or on ANSI mode, no
+Python runs per row, and each cell is read by one short expression.
 
 Field rules (the same as C strptime with %d/%m/%Y):
   day    one or two digits, or a space and one digit
@@ -18,10 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"([0-9]{1,2}| [0-9])"
+# A day is one or two digits, or a space and one digit (the space is kept
+# out of the captured field); a year is four digits other than 0000.
+_DAY = r"(?: (?=[0-9][^0-9]))?([0-9]{1,2})"
 _MONTH = r"([0-9]{1,2})"
-_YEAR = r"([0-9]{4})"
-_CLOCK = r"([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_YEAR = r"(?!0000)([0-9]{4})"
+_CLOCK = r"([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
 # \z anchors at the very end, so a trailing line break does not pass.
 DMY_PATTERN = rf"^{_DAY}/{_MONTH}/{_YEAR}\z"
 YMD_PATTERN = rf"^{_YEAR}-{_MONTH}-{_DAY}\z"
@@ -32,31 +35,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(c: Column, pattern: str, group: int) -> Column:
-    return F.trim(F.regexp_extract(c, pattern, group)).try_cast("int")
-
-
-def _moment(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    # Years below 1 do not exist in the warehouse's calendar.
-    return F.when(
-        y >= 1,
-        F.try_make_timestamp_ntz(years=y, months=mo, days=d, hours=h, mins=mi, secs=s),
-    )
+def _reorder(c: Column, pattern: str, template: str, to: str) -> Column:
+    # When the text has the pattern's shape, rewrite it in ISO field order and
+    # let the cast reject days that do not exist; the cast is time-zone free.
+    return F.when(c.rlike(pattern), F.regexp_replace(c, pattern, template).try_cast(to))
 
 
 def parse_date(c: Column | str) -> Column:
     """D/M/YYYY, else YYYY-M-D, else null. Returns a DateType column."""
     c = _col(c)
-    zero = F.lit(0)
-    dmy = F.when(
-        c.rlike(DMY_PATTERN),
-        _moment(_field(c, DMY_PATTERN, 3), _field(c, DMY_PATTERN, 2), _field(c, DMY_PATTERN, 1), zero, zero, zero),
-    )
-    ymd = F.when(
-        c.rlike(YMD_PATTERN),
-        _moment(_field(c, YMD_PATTERN, 1), _field(c, YMD_PATTERN, 2), _field(c, YMD_PATTERN, 3), zero, zero, zero),
-    )
-    return F.coalesce(dmy, ymd).cast("date")
+    return F.coalesce(_reorder(c, DMY_PATTERN, "$3-$2-$1", "date"), _reorder(c, YMD_PATTERN, "$1-$2-$3", "date"))
 
 
 def parse_timestamp(c: Column | str) -> Column:
@@ -65,17 +53,8 @@ def parse_timestamp(c: Column | str) -> Column:
     ISO text, missing seconds and fractional seconds are rejected.
     """
     c = _col(c)
-    p = DMY_HMS_PATTERN
-    h, mi, s = _field(c, p, 4), _field(c, p, 5), _field(c, p, 6)
-    full = F.when(
-        c.rlike(p) & (h <= 23) & (mi <= 59) & (s <= 59),
-        _moment(_field(c, p, 3), _field(c, p, 2), _field(c, p, 1), h, mi, s),
-    )
-    zero = F.lit(0)
-    date_only = F.when(
-        c.rlike(DMY_PATTERN),
-        _moment(_field(c, DMY_PATTERN, 3), _field(c, DMY_PATTERN, 2), _field(c, DMY_PATTERN, 1), zero, zero, zero),
-    )
+    full = _reorder(c, DMY_HMS_PATTERN, "$3-$2-$1 $4:$5:$6", "timestamp_ntz")
+    date_only = _reorder(c, DMY_PATTERN, "$3-$2-$1", "date").cast("timestamp_ntz")
     return F.coalesce(full, date_only)
 
 

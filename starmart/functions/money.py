@@ -20,18 +20,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _rounded(c: Column) -> Column:
-    # decimal(38,29) keeps nine integer digits: anything larger is out of
-    # range anyway, and try_cast turns it into null.
-    number = F.regexp_extract(c, NUMBER_PATTERN, 1)
-    exact = F.when(c.rlike(NUMBER_PATTERN), number.try_cast("decimal(38,29)"))
-    return F.round(exact, 2)
-
-
 def money_amount(c: Column | str) -> Column:
-    """The cell as decimal(10,2), or null when missing, not a number or out of range."""
-    r = _rounded(_col(c))
-    return F.when(F.abs(r) <= F.lit(MONEY_LIMIT).cast("decimal(10,2)"), r).cast(MONEY)
+    """The cell as decimal(10,2), or null when missing, not a number or out of range.
+
+    decimal(38,29) keeps nine integer digits (anything larger is out of range
+    anyway); the cast ignores surrounding white space and reads the exponent.
+    ROUND on a decimal rounds halves away from zero, and the final try_cast
+    to decimal(10,2) is null exactly when the rounded value exceeds its range.
+    """
+    c = _col(c)
+    exact = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,29)"))
+    return F.round(exact, 2).try_cast(MONEY)
 
 
 def money_valid(c: Column | str) -> Column:

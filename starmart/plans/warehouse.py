@@ -32,7 +32,7 @@ class Warehouse:
 
     @property
     def spark(self) -> SparkSession:
-        return self.feeds.orders.sparkSession
+        return SparkSession.getActiveSession()
 
     @cached_property
     def dim_dates(self) -> DataFrame:

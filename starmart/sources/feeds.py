@@ -10,10 +10,9 @@ the original CSV exports (header row, quoted fields, `""` as a literal quote).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.nulls import normalize_nulls
 
@@ -55,9 +54,16 @@ def bind_feed(df: DataFrame, feed: str, normalize: bool = True) -> DataFrame:
     return df.select(*out)
 
 
+def feed_schema(feed: str) -> T.StructType:
+    """feed_row and the feed's text columns, as landed."""
+    return T.StructType(
+        [T.StructField("feed_row", T.LongType())] + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS[feed]]
+    )
+
+
 def read_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True) -> DataFrame:
-    """Read one landed Parquet feed."""
-    return bind_feed(spark.read.parquet(path), feed, normalize)
+    """Read one landed Parquet feed with its known schema (no footer scan to infer it)."""
+    return bind_feed(spark.read.schema(feed_schema(feed)).parquet(path), feed, normalize)
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True) -> DataFrame:
@@ -96,49 +102,51 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = T
     return bind_feed(numbered, feed, normalize)
 
 
-@dataclass(frozen=True)
 class Feeds:
-    """The six raw feeds, each already bound by name and null-normalized."""
+    """The six raw feeds, each bound by name and null-normalized.
+
+    Each feed is a DataFrame or a zero-argument function returning one; the
+    function runs on first use, so a job opens only the feeds it reads.
+    """
+
+    NAMES = ("members", "preferences", "marketing", "orders", "order_items", "order_status")
+
+    def __init__(self, members, preferences, marketing, orders, order_items, order_status):
+        self._sources = dict(zip(self.NAMES, (members, preferences, marketing, orders, order_items, order_status)))
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            src = self._sources[name]
+            self._frames[name] = src if isinstance(src, DataFrame) else src()
+        return self._frames[name]
 
-    members: DataFrame
-    preferences: DataFrame
-    marketing: DataFrame
-    orders: DataFrame
-    order_items: DataFrame
-    order_status: DataFrame
+    members = property(lambda self: self._get("members"))
+    preferences = property(lambda self: self._get("preferences"))
+    marketing = property(lambda self: self._get("marketing"))
+    orders = property(lambda self: self._get("orders"))
+    order_items = property(lambda self: self._get("order_items"))
+    order_status = property(lambda self: self._get("order_status"))
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, directory: str, normalize: bool = True) -> "Feeds":
-        """Read `<directory>/raw_<feed>.parquet` for the six feeds."""
+        """Feeds landed as `<directory>/raw_<feed>.parquet`."""
         d = directory.rstrip("/")
 
-        def r(name: str) -> DataFrame:
-            return read_feed(spark, f"{d}/{name}.parquet", name, normalize)
+        def r(name: str):
+            return lambda: read_feed(spark, f"{d}/{name}.parquet", name, normalize)
 
-        return cls(
-            r("raw_members"), r("raw_preferences"), r("raw_marketing"),
-            r("raw_orders"), r("raw_order_items"), r("raw_order_status"),
-        )
+        return cls(*(r(f"raw_{n}") for n in cls.NAMES))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, directory: str, normalize: bool = True) -> "Feeds":
-        """Read the CSV exports (`members.csv`, `order.csv`, ...) of a directory."""
+        """The CSV exports (`members.csv`, `order.csv`, ...) of a directory."""
         d = directory.rstrip("/")
 
-        def r(name: str) -> DataFrame:
-            return read_csv_feed(spark, f"{d}/{CSV_FILES[name]}", name, normalize)
+        def r(name: str):
+            return lambda: read_csv_feed(spark, f"{d}/{CSV_FILES[name]}", name, normalize)
 
-        return cls(
-            r("raw_members"), r("raw_preferences"), r("raw_marketing"),
-            r("raw_orders"), r("raw_order_items"), r("raw_order_status"),
-        )
+        return cls(*(r(f"raw_{n}") for n in cls.NAMES))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "raw_members": self.members,
-            "raw_preferences": self.preferences,
-            "raw_marketing": self.marketing,
-            "raw_orders": self.orders,
-            "raw_order_items": self.order_items,
-            "raw_order_status": self.order_status,
-        }
+        return {f"raw_{n}": self._get(n) for n in self.NAMES}
