@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 50_000
 BUCKET = "_bucket"
 
@@ -79,20 +79,26 @@ def dense_ids(
     id_col: str,
     start: int | Column = 1,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    domain: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows start, start+1, ... without gaps in `order_col` order.
 
-    `order_col` must be unique and not null. `start` may be a literal or a
-    one-value Column expression already known to the caller.
+    `order_col` must be unique and not null. `domain`, when given, is a
+    cheaper DataFrame whose `order_col` values include all of df's (such as
+    the raw feed a filtered table came from); buckets are planned on it,
+    and a bucket of the superset holds at least as many rows as the subset.
+    When one bucket suffices, no offsets are needed and no counting job runs.
     """
-    b = plan_buckets(df, order_col, rows_per_bucket)
+    b = plan_buckets(domain if domain is not None else df, order_col, rows_per_bucket)
     staged = _with_bucket(df, b)
+    within = Window.partitionBy(BUCKET).orderBy(order_col)
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if b.count == 1:
+        return staged.withColumn(id_col, (start_col + F.row_number().over(within) - 1).cast("bigint")).drop(BUCKET)
     counts = staged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket: a single-partition window is bounded by MAX_BUCKETS.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(BUCKET).orderBy(order_col)
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         staged.join(F.broadcast(offsets), BUCKET)
         .withColumn(id_col, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))

@@ -74,21 +74,20 @@ def _checked(
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
-def _staged(wh: Warehouse) -> dict[str, tuple[DataFrame, dict[str, str]]]:
+def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+    """The table as its loader builds it, with the feed text of its money columns.
+
+    Lines resolve item names against the item dimension already written in
+    this run (every name is there: items come from the same feed), rather
+    than building the dimension again.
+    """
     at = loaders.load_time_literal(wh.loaded_at)
-    orders = loaders.stage_fact_orders(wh.feeds.orders).withColumn("created_at", at)
-    items = loaders.stage_fact_order_items(wh.feeds.order_items, wh.dim_items).withColumn("created_at", at)
-    return {
-        "dim_dates": (wh.dim_dates, {}),
-        "dim_stores": (wh.dim_stores, {}),
-        "dim_members": (wh.dim_members, {}),
-        "dim_campaigns": (wh.dim_campaigns, {}),
-        "dim_items": (wh.dim_items, {}),
-        "fact_orders": (orders, {"subtotal": "subtotal_text", "total": "total_text"}),
-        "dim_member_preferences": (wh.dim_member_preferences, {}),
-        "fact_order_items": (items, {"price": "price_text"}),
-        "fact_order_status": (wh.fact_order_status, {}),
-    }
+    if table == "fact_orders":
+        return loaders.stage_fact_orders(wh.feeds.orders).withColumn("created_at", at), {"subtotal": "subtotal_text", "total": "total_text"}
+    if table == "fact_order_items":
+        items = loaders.stage_fact_order_items(wh.feeds.order_items, built["dim_items"]).withColumn("created_at", at)
+        return items, {"price": "price_text"}
+    return wh.table(table), {}
 
 
 def build_warehouse(
@@ -104,11 +103,11 @@ def build_warehouse(
     wh = Warehouse(feeds, calendar)
     run_id = sinks.new_run_id()
     base = sinks.run_dir(root, run_id)
-    staged = _staged(wh)
     loaded: dict[str, DataFrame] = {}
+    built: dict[str, DataFrame] = {}
     counts = []
     for table in TABLES:
-        df, amounts = staged[table]
+        df, amounts = _staged(wh, table, built)
         checked = _checked(table, df, loaded, calendar, amounts).persist(StorageLevel.MEMORY_AND_DISK)
         columns = [f.name for f in SCHEMAS[table].fields]
         tpath, qpath = f"{base}/tables/{table}", f"{base}/quarantine/{table}"
@@ -116,6 +115,9 @@ def build_warehouse(
         sinks.overwrite(checked.where(F.col(REASON).isNotNull()).select(*columns, REASON), qpath)
         checked.unpersist()
         loaded[table] = spark.read.parquet(tpath)
+        if table == "dim_items":
+            # Quarantined items still name lines; resolve against the whole dimension.
+            built[table] = loaded[table].unionByName(spark.read.parquet(qpath).drop(REASON))
         n_loaded, n_quarantined = loaded[table].count(), spark.read.parquet(qpath).count()
         counts.append((table, n_loaded, n_quarantined))
         log.info("%s: %d loaded, %d quarantined", table, n_loaded, n_quarantined)

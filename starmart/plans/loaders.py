@@ -126,7 +126,7 @@ def build_dim_member_preferences(preferences: DataFrame, loaded_at: Column) -> D
         F.col("MemberID").alias("member_id"),
         F.col("Preference").alias("preference_description"),
     )
-    numbered = dense_ids(kept, "feed_row", "preference_id")
+    numbered = dense_ids(kept, "feed_row", "preference_id", domain=preferences.select("feed_row"))
     return numbered.select("preference_id", "member_id", "preference_description", *_audit(loaded_at))
 
 
@@ -159,7 +159,7 @@ def build_dim_campaigns(marketing: DataFrame, loaded_at: Column) -> DataFrame:
 def build_dim_items(order_items: DataFrame, loaded_at: Column) -> DataFrame:
     """Distinct item names of the whole line feed, numbered by first appearance."""
     names = first_seen(order_items, "ItemName", "feed_row").withColumnRenamed("ItemName", "item_name")
-    numbered = dense_ids(names, "first_row", "item_id")
+    numbered = dense_ids(names, "first_row", "item_id", domain=order_items.select(F.col("feed_row").alias("first_row")))
     return numbered.select("item_id", "item_name", *_audit(loaded_at))
 
 
@@ -191,7 +191,7 @@ def stage_fact_order_items(order_items: DataFrame, items: DataFrame) -> DataFram
     """Kept lines with item_id, price and the price text, numbered in feed order."""
     kept = kept_lines(order_items)
     resolved = join_dimension(kept, items.select("item_name", "item_id"), "item_name")
-    return dense_ids(resolved, "feed_row", "order_item_id")
+    return dense_ids(resolved, "feed_row", "order_item_id", domain=order_items.select("feed_row"))
 
 
 def build_fact_order_items(order_items: DataFrame, items: DataFrame, loaded_at: Column) -> DataFrame:
@@ -224,5 +224,5 @@ def kept_statuses(order_status: DataFrame) -> DataFrame:
 
 def build_fact_order_status(order_status: DataFrame, loaded_at: Column) -> DataFrame:
     """Every status change with an order id, a status and a parseable time, numbered in feed order."""
-    numbered = dense_ids(kept_statuses(order_status), "feed_row", "status_id")
+    numbered = dense_ids(kept_statuses(order_status), "feed_row", "status_id", domain=order_status.select("feed_row"))
     return numbered.select("status_id", "order_id", "status", "status_timestamp", loaded_at.alias("created_at"))

@@ -158,26 +158,50 @@ def _key_text(table: str, df: DataFrame) -> Column:
     return F.col(PRIMARY_KEYS[table]).cast("string")
 
 
+def _fk_sources(wh) -> dict[str, DataFrame]:
+    """Child tables as needed for reference checks; lines need item ids but not their numbering."""
+    items = wh.dim_items.select("item_name", "item_id")
+    lines = loaders.kept_lines(wh.feeds.order_items).join(items, "item_name").select("order_id", "item_id")
+    return {
+        "dim_member_preferences": wh.feeds.preferences.where(loaders.valid_row("raw_preferences")).select(
+            F.col("MemberID").alias("member_id")
+        ),
+        "dim_campaigns": wh.dim_campaigns,
+        "fact_orders": wh.fact_orders,
+        "fact_order_items": lines,
+        "fact_order_status": wh.statuses,
+    }
+
+
 def check_foreign_keys(wh) -> DataFrame:
     """Orphan values on the nine foreign keys, with the number of child rows holding each.
 
-    Children are aggregated per value first, so the anti join sees one row
-    per distinct value. The calendar reference is a range test.
+    Each child table is read once: its reference columns are stacked into
+    (child, parent, value) rows and counted, so the check sees one row per
+    distinct value, with a hot value combined inside each task first. One
+    anti join against every parent key, tagged by parent table, finds the
+    orphans. The calendar reference is a range test.
     """
-    parts = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        values = wh.table(child).where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
-            F.count(F.lit(1)).alias("child_rows")
-        )
-        if parent == "dim_dates":
-            orphans = values.where(~wh.calendar.contains("_v"))
-            text = iso_date_text("_v")
-        else:
-            keys = wh.table(parent).select(F.col(pcol).alias("_v"))
-            orphans = values.join(keys, "_v", "left_anti")
-            text = F.col("_v").cast("string")
-        parts.append(orphans.select(F.lit(f"{child}.{col}").alias("child"), text.alias("orphan_value"), "child_rows"))
-    return _union(parts)
+    sources = _fk_sources(wh)
+    counted = []
+    for child, df in sources.items():
+        cells = [
+            F.struct(
+                F.lit(f"{child}.{col}").alias("child"),
+                F.lit(parent).alias("parent"),
+                (iso_date_text(col) if parent == "dim_dates" else F.col(col).cast("string")).alias("v"),
+            )
+            for c, col, parent, _ in FOREIGN_KEYS
+            if c == child
+        ]
+        stacked = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*").where(F.col("v").isNotNull())
+        counted.append(stacked.groupBy("child", "parent", "v").agg(F.count(F.lit(1)).alias("child_rows")))
+    values = _union(counted)
+    parents = {p: k for _, _, p, k in FOREIGN_KEYS if p != "dim_dates"}
+    keys = _union([wh.table(p).select(F.lit(p).alias("parent"), F.col(k).cast("string").alias("v")) for p, k in parents.items()])
+    orphans = values.where(F.col("parent") != "dim_dates").join(keys, ["parent", "v"], "left_anti")
+    dates = values.where((F.col("parent") == "dim_dates") & ~wh.calendar.contains(F.col("v").cast("date")))
+    return orphans.unionByName(dates).select("child", F.col("v").alias("orphan_value"), "child_rows")
 
 
 def domain_violations(table: str, df: DataFrame, amount_texts: dict[str, str] | None = None) -> DataFrame:

@@ -62,8 +62,18 @@ def feed_schema(feed: str) -> T.StructType:
 
 
 def read_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True) -> DataFrame:
-    """Read one landed Parquet feed with its known schema (no footer scan to infer it)."""
-    return bind_feed(spark.read.schema(feed_schema(feed)).parquet(path), feed, normalize)
+    """Read one landed Parquet feed with its known schema (no footer scan to infer it).
+
+    A feed landed as fewer splits than the cluster has cores (one file with
+    one row group, say) would be parsed by that many tasks only; it is
+    spread round-robin over the cores first. Large feeds arrive in many
+    splits and are read as they are.
+    """
+    df = spark.read.schema(feed_schema(feed)).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return bind_feed(df, feed, normalize)
 
 
 def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True) -> DataFrame:
