@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analytics, estimates, load, publish, quality, reports
+from starmart.plans import affinity, analytics, estimates, load, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources.feeds import Feeds
@@ -294,3 +294,7 @@ def stream_hourly_store_submissions(spark: SparkSession, feed_dir: str) -> DataF
 def stream_late_status_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_late_status_rows")
     return streams.late_status_rows(spark, f"{feed_dir}/raw_order_status.parquet", out)
+
+
+def item_pair_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return affinity.warehouse_item_pair_affinity(_wh(spark, feed_dir))

@@ -512,3 +512,13 @@ APPROX_DISTINCT_MEMBERS_BY_STORE_MONTH_SQL = _q("""
 SELECT store_id, year, month, count(DISTINCT member_id) AS members_estimate, count(*) AS orders
 FROM cal_orders WHERE member_id IS NOT NULL GROUP BY ALL
 """)
+
+ITEM_PAIR_AFFINITY_SQL = f"""
+WITH l AS (
+  SELECT DISTINCT {nz('OrderID')} AS o, {nz('ItemName')} AS i FROM raw_order_items
+  WHERE {nz('OrderID')} IS NOT NULL AND {nz('ItemName')} IS NOT NULL),
+s AS (SELECT i, count(*) AS n FROM l GROUP BY i)
+SELECT a.i AS item_a, b.i AS item_b, count(*) AS orders_both, any_value(sa.n) AS orders_a, any_value(sb.n) AS orders_b
+FROM l a JOIN l b ON a.o = b.o AND a.i < b.i JOIN s sa ON sa.i = a.i JOIN s sb ON sb.i = b.i
+GROUP BY a.i, b.i
+"""
