@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import affinity, analytics, estimates, load, publish, quality, reports
+from starmart.plans import affinity, analytics, estimates, load, models, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources.feeds import Feeds
@@ -298,3 +298,25 @@ def stream_late_status_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def item_pair_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
     return affinity.warehouse_item_pair_affinity(_wh(spark, feed_dir))
+
+
+# Models -----------------------------------------------------------------------------------------
+
+def member_spend_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return models.member_spend_segments(_wh(spark, feed_dir))
+
+
+def delivery_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return models.delivery_time_model(_wh(spark, feed_dir))
+
+
+def cancellation_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return models.cancellation_risk_model(_wh(spark, feed_dir))
+
+
+def store_revenue_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return models.store_revenue_forecast(_wh(spark, feed_dir))
+
+
+def item_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return models.item_recommendations(_wh(spark, feed_dir))

@@ -103,8 +103,8 @@ def build_dim_stores(orders: DataFrame, loaded_at: Column) -> DataFrame:
     return stores.select("store_id", "store_name", *_audit(loaded_at))
 
 
-def build_dim_members(members: DataFrame, loaded_at: Column) -> DataFrame:
-    """First valid row per member Id; both dates must parse."""
+def stage_dim_members(members: DataFrame) -> DataFrame:
+    """First valid row per member Id with its feed_row (unique per member)."""
     valid = members.where(valid_row("raw_members")).select(
         "feed_row",
         F.col("Id").alias("member_id"),
@@ -113,8 +113,12 @@ def build_dim_members(members: DataFrame, loaded_at: Column) -> DataFrame:
         parse_date("JoinDate").alias("join_date"),
         parse_date("ExpirationDate").alias("expiration_date"),
     )
-    first = first_per_key(valid, ["member_id"], "feed_row")
-    return first.select(
+    return first_per_key(valid, ["member_id"], "feed_row")
+
+
+def build_dim_members(members: DataFrame, loaded_at: Column) -> DataFrame:
+    """First valid row per member Id; both dates must parse."""
+    return stage_dim_members(members).select(
         "member_id", "member_name", "membership_type", "join_date", "expiration_date", *_audit(loaded_at)
     )
 
