@@ -11,11 +11,15 @@ def first_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
 
     Runs as one aggregation with map-side partial aggregation, so a key that
     holds a large share of the rows is reduced inside each task before the
-    shuffle. Rows with a null key form one group, as in GROUP BY.
+    shuffle. Rows with a null key form one group, as in GROUP BY. Each column
+    is its own min_by (the order is unique, so all pick the same row), which
+    lets the optimizer drop columns no consumer reads, down to the scan.
     """
     rest = [c for c in df.columns if c not in keys]
-    winner = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(order_col))
-    return df.groupBy(*keys).agg(winner.alias("_w")).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
+    order = F.col(order_col)
+    picks = [(order if c == order_col else F.min_by(F.col(c), order)) for c in rest]
+    aggs = [F.min(order).alias(c) if c == order_col else p.alias(c) for c, p in zip(rest, picks)]
+    return df.groupBy(*keys).agg(*aggs)
 
 
 def first_seen(df: DataFrame, col: str, order_col: str, out_order: str = "first_row") -> DataFrame:
