@@ -16,9 +16,9 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.functions.money import money_valid
 from starmart.plans import loaders
@@ -30,6 +30,17 @@ from starmart.sources.feeds import Feeds
 
 log = logging.getLogger(__name__)
 REASON = "quarantine_reason"
+STATE = "state"
+LOADED = "loaded"
+QUARANTINED = "quarantined"
+
+
+def _read_state(spark: SparkSession, base: str, table: str, state: str, schema: T.StructType) -> DataFrame:
+    """Rows of one load state of a table in a run; empty when the state has no rows."""
+    path = f"{base}/{table}/{STATE}={state}"
+    if not sinks.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _first(reasons: list[Column]) -> Column:
@@ -108,19 +119,25 @@ def build_warehouse(
     counts = []
     for table in TABLES:
         df, amounts = _staged(wh, table, built)
-        checked = _checked(table, df, loaded, calendar, amounts).persist(StorageLevel.MEMORY_AND_DISK)
+        checked = _checked(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields]
-        tpath, qpath = f"{base}/tables/{table}", f"{base}/quarantine/{table}"
-        sinks.overwrite(checked.where(F.col(REASON).isNull()).select(*columns), tpath)
-        sinks.overwrite(checked.where(F.col(REASON).isNotNull()).select(*columns, REASON), qpath)
-        checked.unpersist()
-        loaded[table] = spark.read.parquet(tpath)
+        # One write per table: rows land under state=loaded or state=quarantined,
+        # and the observation counts both during that same job.
+        seen = Observation(f"load_{table}")
+        state = F.when(F.col(REASON).isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
+        out = checked.select(*columns, REASON, state.alias(STATE)).observe(
+            seen,
+            F.count_if(F.col(REASON).isNull()).alias("loaded"),
+            F.count_if(F.col(REASON).isNotNull()).alias("quarantined"),
+        )
+        out.write.mode("overwrite").partitionBy(STATE).parquet(f"{base}/{table}")
+        n = seen.get
+        loaded[table] = _read_state(spark, base, table, LOADED, SCHEMAS[table])
         if table == "dim_items":
             # Quarantined items still name lines; resolve against the whole dimension.
-            built[table] = loaded[table].unionByName(spark.read.parquet(qpath).drop(REASON))
-        n_loaded, n_quarantined = loaded[table].count(), spark.read.parquet(qpath).count()
-        counts.append((table, n_loaded, n_quarantined))
-        log.info("%s: %d loaded, %d quarantined", table, n_loaded, n_quarantined)
+            built[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}")
+        counts.append((table, int(n["loaded"]), int(n["quarantined"])))
+        log.info("%s: %d loaded, %d quarantined", table, n["loaded"], n["quarantined"])
     summary = spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")
     sinks.write_manifest(spark, root, run_id, summary)
     return sinks.read_manifest(spark, root, run_id)
@@ -152,10 +169,11 @@ class StoredWarehouse:
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{sinks.run_dir(self.root, self.run_id)}/tables/{name}")
+        return _read_state(self.spark, sinks.run_dir(self.root, self.run_id), name, LOADED, SCHEMAS[name])
 
     def quarantine(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{sinks.run_dir(self.root, self.run_id)}/quarantine/{name}")
+        schema = T.StructType([*SCHEMAS[name].fields, T.StructField(REASON, T.StringType())])
+        return _read_state(self.spark, sinks.run_dir(self.root, self.run_id), name, QUARANTINED, schema)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

@@ -2,9 +2,9 @@
 
 A warehouse root holds one folder per run:
 
-    <root>/runs/<run_id>/tables/<table>       loaded rows, Parquet
-    <root>/runs/<run_id>/quarantine/<table>   rejected rows with a reason
-    <root>/runs/<run_id>/_manifest            per-table counts, written last
+    <root>/runs/<run_id>/<table>/state=loaded        loaded rows, Parquet
+    <root>/runs/<run_id>/<table>/state=quarantined   rejected rows with a reason
+    <root>/runs/<run_id>/_manifest                   per-table counts, written last
 
 A run is complete exactly when its manifest job has committed (its
 `_SUCCESS` marker exists). Readers always resolve the newest complete run,

@@ -95,8 +95,8 @@ def test_rerun_after_stop_publishes_only_complete_runs(spark, tmp_path):
     # A run that stopped after writing two tables and part of nothing else.
     stopped = sinks.new_run_id()
     wh = Warehouse(feeds)
-    sinks.overwrite(wh.dim_stores, f"{sinks.run_dir(root, stopped)}/tables/dim_stores")
-    sinks.overwrite(wh.dim_members, f"{sinks.run_dir(root, stopped)}/tables/dim_members")
+    sinks.overwrite(wh.dim_stores, f"{sinks.run_dir(root, stopped)}/dim_stores/state=loaded")
+    sinks.overwrite(wh.dim_members, f"{sinks.run_dir(root, stopped)}/dim_members/state=loaded")
     assert sinks.unfinished_runs(spark, root) == [stopped]
     assert load.StoredWarehouse(spark, root).run_id == done
     again = sorted(load.rerun_after_stop(spark, feeds, root).collect())
