@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # A day is one or two digits, or a space and one digit (the space is kept
 # out of the captured field); a year is four digits other than 0000.
-_DAY = r"(?: (?=[0-9][^0-9]))?([0-9]{1,2})"
+_DAY = r"(?: (?=[0-9](?:[^0-9]|\z)))?([0-9]{1,2})"
 _MONTH = r"([0-9]{1,2})"
 _YEAR = r"(?!0000)([0-9]{4})"
 _CLOCK = r"([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
