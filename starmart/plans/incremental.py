@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.ordered import dense_ids
 from starmart.plans import loaders
-from starmart.schema import SCHEMAS
+from starmart.schema import SCHEMAS, conform
 from starmart.sources import sinks
 
 ORDER_COLUMNS = ["order_id", "member_id", "store_id", "campaign_id", "order_date", "subtotal", "total"]
@@ -23,10 +23,8 @@ def insert_new_orders(spark: SparkSession, target_path: str, batch_feed: DataFra
     never rewritten, and merging the same batch again adds nothing.
     Returns the merged table as stored.
     """
-    target = spark.read.schema(SCHEMAS["fact_orders"]).parquet(target_path)
-    batch = loaders.build_fact_orders(batch_feed, loaded_at)
-    new = batch.join(target.select("order_id"), "order_id", "left_anti").select(*target.columns)
-    sinks.append(new, target_path)
+    batch = conform(loaders.build_fact_orders(batch_feed, loaded_at), "fact_orders")
+    sinks.insert_if_absent(spark, target_path, batch, ["order_id"])
     return spark.read.schema(SCHEMAS["fact_orders"]).parquet(target_path)
 
 

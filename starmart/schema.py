@@ -135,3 +135,10 @@ MONEY_COLUMNS: dict[str, dict[str, str]] = {
     "fact_orders": {"subtotal": "SubTotal", "total": "Total"},
     "fact_order_items": {"price": "Price"},
 }
+
+
+def conform(df, table: str):
+    """Select and cast df's columns to the table's declared schema, in declared order."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])

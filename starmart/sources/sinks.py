@@ -78,6 +78,25 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def insert_if_absent(spark: SparkSession, target_path: str, batch: DataFrame, keys: list[str]) -> int:
+    """Append the batch rows whose key is not yet stored; stored rows never change.
+
+    The batch must already hold one row per key; rows with a missing key are
+    never inserted. Returns the number of rows appended. Running it again
+    with the same batch appends nothing.
+    """
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    stored = spark.read.parquet(target_path).select(*keys)
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    new = batch.where(present).join(stored, keys, "left_anti")
+    before = spark.read.parquet(target_path).count()
+    append(new, target_path)
+    return spark.read.parquet(target_path).count() - before
+
+
 def write_manifest(spark: SparkSession, root: str, run_id: str, counts: DataFrame) -> None:
     """Publish a run: its manifest is the last thing written."""
     counts.coalesce(1).write.mode("overwrite").json(f"{run_dir(root, run_id)}/{MANIFEST}")

@@ -141,3 +141,18 @@ def test_append_status_batch_laws(spark, small_dir, tmp_path):
     assert sorted(r.status_id for r in out.collect()) == list(range(1, n0 + n_batch + 1))
     out = append_status_batch(spark, path, batch, at)
     assert sorted(r.status_id for r in out.collect()) == list(range(1, n0 + 2 * n_batch + 1))
+
+
+def test_insert_if_absent_and_conform(spark, tmp_path):
+    from starmart.schema import conform
+
+    path = str(tmp_path / "t")
+    sinks.overwrite(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), path)
+    batch = spark.createDataFrame([("b", 20), ("c", 3), (None, 4)], "k string, v int")
+    assert sinks.insert_if_absent(spark, path, batch, ["k"]) == 1
+    assert sinks.insert_if_absent(spark, path, batch, ["k"]) == 0
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [("a", 1), ("b", 2), ("c", 3)]
+    df = spark.createDataFrame([("O1", "9.5", "x")], "order_id string, total string, junk string")
+    out = conform(df.selectExpr("order_id", "null as member_id", "null as store_id", "null as campaign_id",
+                                "null as order_date", "null as subtotal", "total", "null as created_at"), "fact_orders")
+    assert out.schema["total"].dataType.simpleString() == "decimal(10,2)" and out.columns[0] == "order_id"
