@@ -167,6 +167,20 @@ def build_dim_items(order_items: DataFrame, loaded_at: Column) -> DataFrame:
     return numbered.select("item_id", "item_name", *_audit(loaded_at))
 
 
+def stage_rows_fact_orders(orders: DataFrame) -> DataFrame:
+    """Every valid order row with parsed columns and feed_row, before first-row-wins."""
+    return orders.where(valid_row("raw_orders")).select(
+        "feed_row",
+        F.col("OrderID").alias("order_id"),
+        F.col("MemberID").alias("member_id"),
+        F.coalesce(F.col("StoreID"), F.lit(UNKNOWN)).alias("store_id"),
+        F.coalesce(F.col("CampaignID"), F.lit(UNKNOWN)).alias("campaign_id"),
+        parse_date("OrderDate").alias("order_date"),
+        money_amount("SubTotal").alias("subtotal"),
+        money_amount("Total").alias("total"),
+    )
+
+
 def stage_fact_orders(orders: DataFrame) -> DataFrame:
     """First valid row per OrderID with parsed columns, keeping the amount text for domain checks."""
     valid = orders.where(valid_row("raw_orders")).select(

@@ -118,18 +118,44 @@ def ingest_order_status(spark: SparkSession, status_path: str, out_root: str, ma
 
 
 def ingest_orders_first_wins(spark: SparkSession, orders_path: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the order feed into fact_orders; the first valid row per order id wins across batches."""
-    table = BatchOutput(spark, f"{out_root}/fact_orders", ORDER_TABLE)
+    """Stream the order feed into fact_orders; the first valid row per order id wins across batches.
+
+    Valid rows are parsed with the batch loader's expressions, then grouped
+    by order id with applyInPandasWithState: the keyed state remembers ids
+    already written (kept in the checkpointed state store, so a restart
+    resumes it), and a new id emits its row with the smallest feed_row in the
+    batch. The table is a file sink, exactly once across restarts. Rejected
+    rows go to a reject output from a second query over the same feed.
+    """
     rejects = BatchOutput(spark, f"{out_root}/rejects", REJECTS)
+    _run(
+        read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger),
+        lambda df, batch_id: rejects.write(feed_rejects_of("raw_orders", df), batch_id),
+        f"{out_root}/_checkpoint_rejects",
+    )
+    names = [f.name for f in ORDER_TABLE.fields]
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        rejects.write(feed_rejects_of("raw_orders", df), batch_id)
-        firsts = loaders.build_fact_orders(df, _load_time())
-        written = table.read(before=batch_id).select("order_id")
-        table.write(firsts.join(written, "order_id", "left_anti"), batch_id)
+    def first_unseen(key, frames, state):
+        import pandas as pd
 
-    _run(read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger), handle, f"{out_root}/_checkpoint")
-    return table.read()
+        if state.exists:
+            return
+        rows = pd.concat(list(frames), ignore_index=True)
+        state.update((True,))
+        yield rows.loc[[rows["feed_row"].idxmin()], names]
+
+    stream = read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger)
+    valid = loaders.stage_rows_fact_orders(stream)
+    picked = valid.groupBy("order_id").applyInPandasWithState(
+        first_unseen, ORDER_TABLE, T.StructType([T.StructField("written", T.BooleanType())]), "append", "NoTimeout"
+    )
+    table = f"{out_root}/fact_orders"
+    q = (
+        picked.writeStream.format("parquet").option("path", table)
+        .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return spark.read.schema(ORDER_TABLE).parquet(table)
 
 
 # Live reports -----------------------------------------------------------------------------
