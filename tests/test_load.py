@@ -156,3 +156,19 @@ def test_insert_if_absent_and_conform(spark, tmp_path):
     out = conform(df.selectExpr("order_id", "null as member_id", "null as store_id", "null as campaign_id",
                                 "null as order_date", "null as subtotal", "total", "null as created_at"), "fact_orders")
     assert out.schema["total"].dataType.simpleString() == "decimal(10,2)" and out.columns[0] == "order_id"
+
+
+def test_reports_on_stored_warehouse_match_the_built_one(spark, tmp_path):
+    from starmart.plans import publish
+
+    feeds = _feeds(spark, tmp_path, planted=False)
+    root = str(tmp_path / "wh")
+    load.build_warehouse(spark, feeds, root).collect()
+    stored, built = load.StoredWarehouse(spark, root), Warehouse(feeds)
+    for name, report in publish.STANDARD_REPORTS.items():
+        a, b = report(stored).collect(), report(built).collect()
+        assert a == b, name
+    out = publish.publish_reports(spark, stored, str(tmp_path / "reports"))
+    assert {r.report_name: r.report_rows for r in out.collect()} == {
+        "revenue_by_store_campaign": 4, "monthly_spender_extremes": 5, "monthly_item_popularity": 8, "store_fulfilment_times": 2,
+    }
