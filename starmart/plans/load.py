@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,18 +121,17 @@ def build_warehouse(
         df, amounts = _staged(wh, table, built)
         checked = _checked(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields]
-        # One write per table: rows land under state=loaded or state=quarantined,
-        # and the observation counts both during that same job.
-        seen = Observation(f"load_{table}")
+        # One write per table: rows land under state=loaded or state=quarantined.
+        # Counts are read back from the Parquet footers, which costs no scan.
         state = F.when(F.col(REASON).isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
-        out = checked.select(*columns, REASON, state.alias(STATE)).observe(
-            seen,
-            F.count_if(F.col(REASON).isNull()).alias("loaded"),
-            F.count_if(F.col(REASON).isNotNull()).alias("quarantined"),
-        )
+        out = checked.select(*columns, REASON, state.alias(STATE))
         out.write.mode("overwrite").partitionBy(STATE).parquet(f"{base}/{table}")
-        n = seen.get
         loaded[table] = _read_state(spark, base, table, LOADED, SCHEMAS[table])
+        quarantine_schema = T.StructType([*SCHEMAS[table].fields, T.StructField(REASON, T.StringType())])
+        n = {
+            "loaded": loaded[table].count(),
+            "quarantined": _read_state(spark, base, table, QUARANTINED, quarantine_schema).count(),
+        }
         if table == "dim_items":
             # Quarantined items still name lines; resolve against the whole dimension.
             built[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}")
