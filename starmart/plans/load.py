@@ -14,6 +14,7 @@ mid-load costs one table, not the lineage of all nine.
 from __future__ import annotations
 
 import logging
+import time
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -118,6 +119,7 @@ def build_warehouse(
     built: dict[str, DataFrame] = {}
     counts = []
     for table in TABLES:
+        started = time.perf_counter()
         df, amounts = _staged(wh, table, built)
         checked = _checked(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields]
@@ -136,7 +138,7 @@ def build_warehouse(
             # Quarantined items still name lines; resolve against the whole dimension.
             built[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}")
         counts.append((table, int(n["loaded"]), int(n["quarantined"])))
-        log.info("%s: %d loaded, %d quarantined", table, n["loaded"], n["quarantined"])
+        log.info("%s: %d loaded, %d quarantined in %.1f s", table, n["loaded"], n["quarantined"], time.perf_counter() - started)
     summary = spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")
     sinks.write_manifest(spark, root, run_id, summary)
     return sinks.read_manifest(spark, root, run_id)
