@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_name
 from starmart.operators.joins import join_dimension
 from starmart.operators.ranking import top_k_with_ties
 from starmart.plans.reports import (
@@ -336,7 +335,3 @@ def item_revenue_by_month(wh) -> DataFrame:
     )
     return per.select(F.col("year").cast("int"), F.col("month").cast("int"), "item_name", "units", "orders", "revenue")
 
-
-def month_label(df: DataFrame) -> DataFrame:
-    """Add the padded English month name of a `month` column."""
-    return df.withColumn("month_name", month_name("month"))
