@@ -66,13 +66,16 @@ def read_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True)
     return bind_feed(spark.read.schema(feed_schema(feed)).parquet(path), feed, normalize)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = True, multiline: bool = False) -> DataFrame:
     """Read one CSV export, binding columns by header name.
 
     Every column is read as text (no inference). feed_row is the line's
     position in delivery order: files by path, splits by offset, rows by their
     place in the split. Only a per-split count table (one row per file split)
     is combined on the driver side of the plan, never the rows themselves.
+
+    multiline allows line breaks inside quoted cells; a file is then read by
+    one task instead of being split, so it is off unless a feed needs it.
     """
     from pyspark.sql import Window
 
@@ -82,6 +85,7 @@ def read_csv_feed(spark: SparkSession, path: str, feed: str, normalize: bool = T
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
+        .option("multiLine", multiline)
         .csv(path)
     )
     staged = raw.select(
@@ -139,12 +143,12 @@ class Feeds:
         return cls(*(r(f"raw_{n}") for n in cls.NAMES))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, directory: str, normalize: bool = True) -> "Feeds":
+    def from_csv(cls, spark: SparkSession, directory: str, normalize: bool = True, multiline: bool = False) -> "Feeds":
         """The CSV exports (`members.csv`, `order.csv`, ...) of a directory."""
         d = directory.rstrip("/")
 
         def r(name: str):
-            return lambda: read_csv_feed(spark, f"{d}/{CSV_FILES[name]}", name, normalize)
+            return lambda: read_csv_feed(spark, f"{d}/{CSV_FILES[name]}", name, normalize, multiline)
 
         return cls(*(r(f"raw_{n}") for n in cls.NAMES))
 

@@ -161,3 +161,13 @@ def test_csv_reader_binds_by_header_and_keeps_file_order(spark, tmp_path):
     assert [r.feed_row for r in rows] == list(range(1, 51))
     assert [r.ItemName for r in rows] == [f"Item {i}" for i in range(50)]
     assert os.path.exists(tmp_path / "order_items.csv")
+
+
+def test_csv_reader_multiline_cells(spark, tmp_path):
+    # Made-up member rows; one name holds a quoted line break and a quoted quote.
+    text = 'Id,Name,MembershipType,JoinDate,ExpirationDate\nM1,"Ada\nPark",Gold,06/01/2023,12/01/2024\nM2,"Bo ""B"" O\'Neil",Silver,1/2/2023,1/2/2024\n'
+    (tmp_path / "members.csv").write_text(text, encoding="utf-8")
+    from starmart.sources.feeds import read_csv_feed
+
+    rows = read_csv_feed(spark, str(tmp_path / "members.csv"), "raw_members", multiline=True).orderBy("feed_row").collect()
+    assert [(r.feed_row, r.Id, r.Name) for r in rows] == [(1, "M1", "Ada\nPark"), (2, "M2", 'Bo "B" O\'Neil')]
