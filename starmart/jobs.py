@@ -24,64 +24,79 @@ def _wh(spark: SparkSession, feed_dir: str) -> Warehouse:
 # Loaders -----------------------------------------------------------------
 
 def build_dim_stores(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The store dimension: distinct store ids of the whole order feed, plus the unknown store."""
     return _wh(spark, feed_dir).dim_stores
 
 
 def build_dim_members(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The member dimension: the first valid row per member id."""
     return _wh(spark, feed_dir).dim_members
 
 
 def build_dim_member_preferences(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Member preferences: every row with a member and a preference, numbered in feed order."""
     return _wh(spark, feed_dir).dim_member_preferences
 
 
 def build_dim_campaigns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The campaign dimension: the first valid row per campaign id, plus the unknown campaign."""
     return _wh(spark, feed_dir).dim_campaigns
 
 
 def build_dim_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The item dimension: distinct item names numbered by first appearance."""
     return _wh(spark, feed_dir).dim_items
 
 
 def build_dim_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The calendar dimension for the default date range."""
     return _wh(spark, feed_dir).dim_dates
 
 
 def build_fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The order fact table: first valid row per order id, unknown store and campaign defaulted."""
     return _wh(spark, feed_dir).fact_orders
 
 
 def build_fact_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The order line fact table: every line with an order and item, item resolved, repeats kept."""
     return _wh(spark, feed_dir).fact_order_items
 
 
 def build_fact_order_status(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The order status fact table: every status change with a parseable time, repeats kept."""
     return _wh(spark, feed_dir).fact_order_status
 
 
 # Standard reports ----------------------------------------------------------
 
 def revenue_by_store_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gross revenue, order count and average order value per store and campaign."""
     return reports.revenue_by_store_campaign(_wh(spark, feed_dir))
 
 
 def monthly_spender_extremes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per calendar month, the members who spent most and least, all ties included."""
     return reports.monthly_spender_extremes(_wh(spark, feed_dir))
 
 
 def monthly_item_popularity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per calendar month, the k most and k least sold items by line count, ties included."""
     return reports.monthly_item_popularity(_wh(spark, feed_dir))
 
 
 def store_fulfilment_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Average processing, delivery and total minutes per store, over orders with all three milestones."""
     return reports.store_fulfilment_times(_wh(spark, feed_dir))
 
 
 def revenue_by_member(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gross revenue, order count and average order value per member (guests and unknown members excluded)."""
     return reports.revenue_by_member(_wh(spark, feed_dir))
 
 
 def revenue_by_membership_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gross revenue, order count and average order value per membership tier, taken verbatim."""
     return reports.revenue_by_membership_type(_wh(spark, feed_dir))
 
 
@@ -92,162 +107,201 @@ def _raw(spark: SparkSession, feed_dir: str) -> Feeds:
 
 
 def normalize_feed_nulls(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The order feed bound by header name with missing cells as nulls."""
     return Feeds.from_parquet(spark, feed_dir).orders
 
 
 def parse_feed_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every date cell of the member, campaign and order feeds with its parsed date or null."""
     return quality.parse_feed_dates(_raw(spark, feed_dir))
 
 
 def parse_status_timestamps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every status time with its parsed wall-clock timestamp or null."""
     return quality.parse_status_timestamps(_raw(spark, feed_dir))
 
 
 def parse_money_amounts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every amount cell of the order and line feeds as money, flagged when not valid."""
     return quality.parse_money_amounts(_raw(spark, feed_dir))
 
 
 def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every feed row a loader drops, with the first required cell that is missing or unparseable."""
     return quality.feed_rejects(Feeds.from_parquet(spark, feed_dir))
 
 
 def check_unique_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Missing or repeated keys among rows offered to the first-row-wins loaders."""
     return quality.check_unique_keys(_raw(spark, feed_dir))
 
 
 def check_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orphan values on the nine foreign keys, with the number of child rows holding each."""
     return quality.check_foreign_keys(_wh(spark, feed_dir))
 
 
 def check_column_domains(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Text longer than its declared limit and amounts that are not valid money, per warehouse row."""
     return quality.check_column_domains(_wh(spark, feed_dir))
 
 
 def load_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per row-wise loader: rows read, rejected, superseded by an earlier row with the same key, and loaded."""
     return quality.load_row_counts(Feeds.from_parquet(spark, feed_dir))
 
 
 def item_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Item names that differ only in case or white space, and so load as separate items."""
     return quality.item_name_variants(Feeds.from_parquet(spark, feed_dir))
 
 
 # Analytic reports ---------------------------------------------------------------------
 
 def member_lifetime_value(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per member: first and last order date, orders, revenue and active months."""
     return analytics.member_lifetime_value(_wh(spark, feed_dir))
 
 
 def member_cohort_retention(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly retention of members grouped by the month of their first order."""
     return analytics.member_cohort_retention(_wh(spark, feed_dir))
 
 
 def repeat_customer_rate_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per month: ordering members, those who ordered in an earlier month, and new ones."""
     return analytics.repeat_customer_rate_by_month(_wh(spark, feed_dir))
 
 
 def active_members_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Members holding a valid membership in each calendar month, by tier."""
     return analytics.active_members_by_month(_wh(spark, feed_dir))
 
 
 def orders_outside_membership(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Member orders placed before joining or after the membership expired."""
     return analytics.orders_outside_membership(_wh(spark, feed_dir))
 
 
 def preference_counts_by_tier(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How many members of each tier hold each preference, and how many rows."""
     return analytics.preference_counts_by_tier(_wh(spark, feed_dir))
 
 
 def campaign_window_compliance(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per campaign: orders, those inside its dates, at its store, both, and revenue."""
     return analytics.campaign_window_compliance(_wh(spark, feed_dir))
 
 
 def membership_tier_monthly_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Revenue, orders and ordering members per tier and calendar month."""
     return analytics.membership_tier_monthly_revenue(_wh(spark, feed_dir))
 
 
 def top_members_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The k biggest-spending members of each store, ties included."""
     return analytics.top_members_by_store(_wh(spark, feed_dir))
 
 
 def dormant_members(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Members with a live membership and no order in the last `days` days of order history."""
     return analytics.dormant_members(_wh(spark, feed_dir))
 
 
 def order_status_milestones(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One row per order in the status table with the first time of each lifecycle status."""
     return analytics.order_status_milestones(_wh(spark, feed_dir))
 
 
 def status_funnel_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per store: orders, orders reaching each status, cancelled, and with no status row."""
     return analytics.status_funnel_by_store(_wh(spark, feed_dir))
 
 
 def status_sequence_anomalies(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders whose milestones are out of order, or that were both delivered and cancelled."""
     return analytics.status_sequence_anomalies(_wh(spark, feed_dir))
 
 
 def store_monthly_fulfilment_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Average processing, delivery and total minutes per store and month of submission."""
     return analytics.store_monthly_fulfilment_times(_wh(spark, feed_dir))
 
 
 def basket_size_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per store: orders with lines, lines, average lines and average line value per order."""
     return analytics.basket_size_by_store(_wh(spark, feed_dir))
 
 
 def order_amount_reconciliation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each order's subtotal against the sum of its line prices."""
     return analytics.order_amount_reconciliation(_wh(spark, feed_dir))
 
 
 def item_revenue_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Units, distinct orders and revenue for every item in every calendar month."""
     return analytics.item_revenue_by_month(_wh(spark, feed_dir))
 
 
 def hourly_order_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders per store by weekday (Monday 0) and hour of their first 'Submitted' time."""
     return analytics.hourly_order_profile(_wh(spark, feed_dir))
 
 
 def weekday_revenue_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders and revenue per store by day of week (Monday 0), with day name and weekend flag."""
     return analytics.weekday_revenue_by_store(_wh(spark, feed_dir))
 
 
 def monthly_revenue_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gross revenue and order count per store and calendar month."""
     return analytics.monthly_revenue_by_store(_wh(spark, feed_dir))
 
 
 def store_revenue_rank_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stores ranked by gross revenue within each month (nulls first, ties share a rank)."""
     return analytics.store_revenue_rank_by_month(_wh(spark, feed_dir))
 
 
 def revenue_by_campaign_audience(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gross revenue, orders and average order value per campaign audience string."""
     return analytics.revenue_by_campaign_audience(_wh(spark, feed_dir))
 
 
 def guest_revenue_share_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per month: orders and revenue from guests against member accounts."""
     return analytics.guest_revenue_share_by_month(_wh(spark, feed_dir))
 
 
 # Percentiles, sketches and samples ------------------------------------------------------
 
 def fulfilment_time_percentiles_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of total fulfilment minutes per store."""
     return estimates.fulfilment_time_percentiles_by_store(_wh(spark, feed_dir))
 
 
 def approx_fulfilment_quantiles_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sketch estimates of the median and 90th percentile of total fulfilment minutes per store."""
     return estimates.approx_fulfilment_quantiles_by_store(_wh(spark, feed_dir))
 
 
 def approx_order_value_quantiles_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Sketch estimates of the 50th, 90th and 99th percentile of order total per store."""
     return estimates.approx_order_value_quantiles_by_store(_wh(spark, feed_dir))
 
 
 def approx_distinct_members_by_store_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct ordering members per store and month, with order counts."""
     return estimates.approx_distinct_members_by_store_month(_wh(spark, feed_dir))
 
 
 def approx_top_items_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Items on at least `share` of a month's lines, with their line counts."""
     return estimates.approx_top_items_by_month(_wh(spark, feed_dir))
 
 
 def order_audit_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """A uniform random sample of up to k orders per store for manual audit."""
     return estimates.order_audit_sample(_wh(spark, feed_dir))
 
 
@@ -267,56 +321,68 @@ def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
 # Streams ------------------------------------------------------------------------------------
 
 def stream_order_status_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the status feed into fact_order_status with rejects set aside."""
     out = job_dir(spark, "stream_order_status_ingest")
     return streams.ingest_order_status(spark, f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_orders_first_wins(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stream the order feed into fact_orders; the first valid row per order id wins across batches."""
     out = job_dir(spark, "stream_orders_first_wins")
     return streams.ingest_orders_first_wins(spark, f"{feed_dir}/raw_orders.parquet", out)
 
 
 def stream_store_fulfilment_times(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per-store fulfilment times, kept current as order and status rows stream in."""
     out = job_dir(spark, "stream_store_fulfilment_times")
     return streams.live_store_fulfilment_times(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_revenue_by_store_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Revenue per store and campaign, kept current as the order feed streams in."""
     out = job_dir(spark, "stream_revenue_by_store_campaign")
     return streams.live_revenue_by_store_campaign(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_marketing.parquet", out)
 
 
 def stream_hourly_store_submissions(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orders submitted per store and clock hour, from the status stream, late rows included."""
     out = job_dir(spark, "stream_hourly_store_submissions")
     return streams.live_hourly_store_submissions(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_late_status_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Flag status rows more than `lateness_seconds` behind the latest event time seen before them."""
     out = job_dir(spark, "stream_late_status_rows")
     return streams.late_status_rows(spark, f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def item_pair_affinity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Item pair affinity over all loaded order lines, whether or not the order exists."""
     return affinity.warehouse_item_pair_affinity(_wh(spark, feed_dir))
 
 
 # Models -----------------------------------------------------------------------------------------
 
 def member_spend_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Segments of members by recency, frequency and monetary value (k-means on scaled logs)."""
     return models.member_spend_segments(_wh(spark, feed_dir))
 
 
 def delivery_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Predict an order's total fulfilment minutes; returns predictions for held-out orders."""
     return models.delivery_time_model(_wh(spark, feed_dir))
 
 
 def cancellation_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Probability that an order is cancelled; returns scores for held-out orders."""
     return models.cancellation_risk_model(_wh(spark, feed_dir))
 
 
 def store_revenue_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Next month's gross revenue per store from a least-squares trend over its monthly revenue."""
     return models.store_revenue_forecast(_wh(spark, feed_dir))
 
 
 def item_recommendations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Up to n items per member that the member has not bought, from implicit-feedback ALS."""
     return models.item_recommendations(_wh(spark, feed_dir))
