@@ -16,8 +16,12 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster the setting must be present. A local session without it
     (such as a test) gets a fresh folder of its own, set on the session.
     """
-    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if d:
+        if not sc.getCheckpointDir():
+            # Named only as a session setting: make DataFrame.checkpoint() use it too.
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
