@@ -14,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, named by spark.checkpoint.dir.
 
     On a cluster the setting must be present. A local session without it
-    (such as a test) gets a fresh folder of its own, set on the session.
+    (such as a test) gets a fresh folder of its own as its checkpoint folder.
     """
     sc = spark.sparkContext
     d = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
@@ -26,10 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-    d = tempfile.mkdtemp(prefix="starmart-")
-    spark.conf.set(CHECKPOINT_KEY, d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    # spark.checkpoint.dir cannot change at run time; the context's folder can.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
