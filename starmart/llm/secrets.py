@@ -1,0 +1,170 @@
+"""Secret scans with a trigram index.
+
+A text can match a rule only if it has the trigrams of the rule's literal parts,
+so a Boolean query over trigrams is derived from each regular expression. The
+index lists, beside each document, which of the rules' trigrams it has: postings
+stay in their document's partition and intersecting them moves no rows. Only
+candidates are searched with the expression itself. A rule without mandatory
+trigrams searches every text.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
+from re import _constants as op
+from re import _parser
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starmart.llm.columns import let
+
+MOST_ALTERNATIVES = 64
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A kind of secret; a match counts if its `group` has at least `least` characters."""
+
+    kind: str
+    pattern: str
+    group: int = 0
+    least: int = 1
+
+
+BASE_RULES = (
+    Rule(
+        "assign",
+        r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        least=8,
+    ),
+    Rule("access", r"AKIA[A-Z0-9]+", least=16),
+    Rule("hex", r"[0-9a-f]{32,}"),
+)
+# Published formats of common credentials.
+MORE_RULES = (
+    Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+)
+RULES = BASE_RULES + MORE_RULES
+
+
+def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
+    """Clauses that a matching text meets, over lower-case trigrams.
+
+    Each clause is a list of alternatives; one of them must be present whole.
+    No clause means that the pattern has no mandatory trigram.
+    """
+    clauses: list[list[frozenset[str]]] = []
+
+    def close(runs: set[str]) -> set[str]:
+        sets = {frozenset(r[i : i + 3] for i in range(len(r) - 2)) for r in runs}
+        if frozenset() not in sets:
+            clauses.append(sorted((s for s in sets if not any(o < s for o in sets)), key=sorted))
+        return {""}
+
+    def exact(items) -> set[str] | None:
+        """Every string that the items match, or None if there are too many to list."""
+        runs = {""}
+        for kind, value in items:
+            step = one(kind, value)
+            if step is None or len(runs) * len(step) > MOST_ALTERNATIVES:
+                return None
+            runs = {a + b for a in runs for b in step}
+        return runs
+
+    def one(kind, value) -> set[str] | None:
+        if kind is op.LITERAL:
+            return {chr(value).lower()}
+        if kind is op.IN and all(k is op.LITERAL for k, _ in value):
+            return {chr(v).lower() for _, v in value}
+        if kind is op.SUBPATTERN:
+            return exact(value[3])
+        if kind is op.BRANCH:
+            parts = [exact(b) for b in value[1]]
+            return None if None in parts else set(chain(*parts))
+        if kind is op.MAX_REPEAT and value[1] == 1:
+            part = exact(value[2])
+            return None if part is None else part | {""} if value[0] == 0 else part
+        return None
+
+    runs = {""}
+    for kind, value in _parser.parse(pattern):
+        step = one(kind, value)
+        if step is None or len(runs) * len(step) > MOST_ALTERNATIVES:
+            runs = close(runs)
+            if step is None:
+                continue
+        runs = {a + b for a in runs for b in step}
+    close(runs)
+    return clauses
+
+
+def trigram_postings(text: Column, trigrams: list[str]) -> Column:
+    """Those of the given trigrams that a text has, in any case of its letters."""
+    listed = F.array(*[F.lit(t) for t in trigrams]) if trigrams else F.array().cast("array<string>")
+    return let(F.lower(text), lambda low: F.filter(listed, lambda t: F.contains(low, t)))
+
+
+def _is_candidate(rule: Rule, postings: Column, text: Column) -> Column:
+    clauses = trigram_query(rule.pattern)
+    if not clauses:
+        return F.regexp_like(text, F.lit(rule.pattern))
+    has = lambda all_of: F.size(F.array_intersect(postings, F.array(*[F.lit(t) for t in sorted(all_of)]))) == len(all_of)
+    return reduce(Column.__and__, [reduce(Column.__or__, map(has, clause)) for clause in clauses])
+
+
+def _spans(rule: Rule, text: Column) -> Column:
+    """Spans of the rule's matches that count: start, end (exclusive, in code points), kind.
+
+    The matches and the pieces between them alternate, so running sums of their
+    lengths are the positions.
+    """
+    pattern = F.lit(rule.pattern)
+    parts = F.arrays_zip(
+        F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
+        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
+        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+    )
+    kind = F.lit(RULES.index(rule)) if rule in RULES else F.lit(len(RULES))
+    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"), kind.alias("rank"), F.lit(rule.kind).alias("kind"))
+    none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string>>")
+    walk = F.aggregate(
+        F.filter(parts, lambda p: p["found"].isNotNull()),
+        F.struct(F.lit(0).alias("at"), none.alias("spans")),
+        lambda acc, p: let(
+            acc["at"] + p["gap"],
+            lambda start: F.struct(
+                (start + F.length(p["found"])).alias("at"),
+                F.when(
+                    F.length(p["value"]) >= rule.least, F.concat(acc["spans"], F.array(span(start, start + F.length(p["found"]))))
+                ).otherwise(acc["spans"]).alias("spans"),
+            ),
+        ),
+        lambda acc: acc["spans"],
+    )
+    return walk
+
+
+def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """`documents` with a column `secrets`: array of start, end, rank, kind, by start and rule order.
+
+    Positions count code points of `text`; matches of one rule never overlap.
+    Null and empty texts have none. An existing column `secrets` is replaced.
+    """
+    needed = sorted({t for r in rules for clause in trigram_query(r.pattern) for s in clause for t in s})
+    text = F.coalesce(F.col("text"), F.lit(""))
+    none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string>>")
+    found = let(
+        trigram_postings(text, needed),
+        lambda postings: F.concat(
+            *[F.when(_is_candidate(r, postings, text), _spans(r, text)).otherwise(none) for r in rules]
+        ),
+    )
+    return documents.withColumn("secrets", F.array_sort(found))
