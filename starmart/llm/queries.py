@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, language_id, secrets, syncmers, token_counts
+from starmart.llm import decontamination, jaccard_join, language_id, secret_scan, syncmers, token_counts
 from starmart.llm import toxicity as toxic
 from starmart.llm.samples import held_out, labelled_sample
 
@@ -72,10 +72,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in every document, counted and listed by position."""
-    base = [r.kind for r in secrets.BASE_RULES]
+    base = [r.kind for r in secret_scan.BASE_RULES]
     listed = lambda spans: F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
-    return secrets.scan_secrets(read(spark, folder, "documents").select("doc_id", "text")).select(
+    return secret_scan.scan_secrets(read(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         *[count(kind).alias(f"n_{kind}") for kind in base],
         digest(listed(F.filter("secrets", lambda s: s["kind"].isin(base)))).alias("base_sha256"),
@@ -109,3 +109,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             syncmers.likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
         )
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document and its number of near duplicates."""
+    return jaccard_join.near_duplicates(read(spark, folder, "documents"))
