@@ -197,12 +197,13 @@ def _compare_blocks(similarity: float):
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """(doc_id, class_id, n_links), one row per row of `documents`.
+    """(doc_id, class_id, n_links, class_key, text_hash), one row per row of `documents`.
 
     n_links counts the other rows whose shingle sets have at least `similarity`
     in common, equal texts included. class_id is the smallest doc_id that is
     connected through links. Case and punctuation don't count; a text of one to four
     words is one shingle. Texts without words have no links and their own id.
+    class_key tells classes apart where ids are null; it is null without links.
     """
     shared_dir(documents.sparkSession)
     signed = documents.select(
@@ -253,13 +254,30 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     first = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     linked = (
         compared.groupBy("node").agg(F.sum("links").alias("links"))
-        .join(classes.join(first, "root").select("node", "class_id"), "node")
+        .join(classes.join(first, "root").select("node", "class_id", "root"), "node")
     )
     per_node = nodes.select("node", "copies", "doc_id").join(linked, "node", "left").select(
         "node",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("root", "node").alias("class_key"),
     )
-    return signed.join(per_node.where("n_links > 0"), "node", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links")
+    return signed.join(per_node.where("n_links > 0").drop("doc_id"), "node", "left").select(
+        "doc_id",
+        F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
+        "class_key",
+        "text_hash",
     )
+
+
+def one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """`documents` with one row of each near-duplicate class, that of the smallest doc_id."""
+    linked = near_duplicates(documents, similarity).where("class_key IS NOT NULL").checkpoint()
+    row = F.struct("doc_id", "text_hash")
+    chosen = linked.groupBy("class_key").agg(
+        F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), row)), F.min(row)).alias("one")
+    ).select("one.*")
+    is_row = lambda other: documents["doc_id"].eqNullSafe(other["doc_id"]) & (F.xxhash64(documents["text"]) == other["text_hash"])
+    alone = documents.join(rows := linked.select("doc_id", "text_hash").distinct(), is_row(rows), "left_anti")
+    return alone.unionByName(documents.join(chosen, is_row(chosen), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -7,8 +7,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import decontamination, jaccard_join, language_id, secret_scan, syncmers, token_counts
-from starmart.llm import toxicity as toxic
+from starmart.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixing,
+    repeated_spans,
+    secret_scan,
+    syncmers,
+    token_counts,
+)
+from starmart.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixing,
+    repeated_spans,
+    secret_scan,
+    syncmers,
+    token_counts,
+)
 from starmart.llm.samples import held_out, labelled_sample
 
 TOXIC_SAMPLE = 4000
@@ -113,4 +131,31 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document and its number of near duplicates."""
-    return jaccard_join.near_duplicates(read(spark, folder, "documents"))
+    found = jaccard_join.near_duplicates(read(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
+
+
+# Weights of the mix: long texts count double, and so do languages other than English.
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 1.0, "de": 2.0, "es": 2.0, "fr": 2.0}}
+LONG_TEXT_BYTES = 2000
+
+
+def mixed(documents: DataFrame) -> DataFrame:
+    """Documents by target weights, with `domain` (long or short texts) and `copies`.
+
+    Tokens are estimated as a quarter of the bytes.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    domain = F.when(size >= LONG_TEXT_BYTES, "long").otherwise("short")
+    return mixing.mix(documents.withColumn("domain", domain), F.ceil(size / 4), MIX_LEVELS, MIX_WEIGHTS)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents a training mix holds, and how often."""
+    return mixed(read(spark, folder, "documents")).select("doc_id", *MIX_LEVELS, "copies")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document after removal of passages that occur earlier in the corpus."""
+    return repeated_spans.without_repeats(read(spark, folder, "documents"))
