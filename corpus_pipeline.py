@@ -28,8 +28,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     overlap = decontamination.benchmark_overlap(
         docs.select(key.alias("key"), "text"), queries.read(spark, sf_dir, "benchmark"), key="key"
     )
-    bad = overlap.where(decontamination.contaminated()).select("key").distinct()
-    return docs.join(bad, key == bad["key"], "left_anti")
+    bad = overlap.where(decontamination.contaminated()).select(F.col("key").alias("_key")).distinct()
+    return docs.join(bad, key == F.col("_key"), "left_anti")
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -278,6 +278,7 @@ def one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     chosen = linked.groupBy("class_key").agg(
         F.coalesce(F.min(F.when(F.col("doc_id").isNotNull(), row)), F.min(row)).alias("one")
     ).select("one.*")
-    is_row = lambda other: documents["doc_id"].eqNullSafe(other["doc_id"]) & (F.xxhash64(documents["text"]) == other["text_hash"])
-    alone = documents.join(rows := linked.select("doc_id", "text_hash").distinct(), is_row(rows), "left_anti")
-    return alone.unionByName(documents.join(chosen, is_row(chosen), "left_semi").dropDuplicates(["doc_id", "text"]))
+    named = lambda rows: rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"))
+    is_row = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash"))
+    alone = documents.join(named(linked).distinct(), is_row, "left_anti")
+    return alone.unionByName(documents.join(named(chosen), is_row, "left_semi").dropDuplicates(["doc_id", "text"]))
