@@ -26,7 +26,8 @@ from starmart.session import shared_dir
 SHINGLE_WORDS = 5
 COORDINATES = 64
 BUCKET = 512
-DEPTH = 8
+# A split bucket that keeps this share of its nodes is not split further.
+DENSE = 0.7
 BLOCK = 256
 # Signatures as alike as this are candidates: four standard errors below a similarity of 0.8.
 CANDIDATE = 0.6
@@ -39,58 +40,60 @@ def _sets(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield shingle_sets(*words(data, offsets), SHINGLE_WORDS)
 
 
-def _signer():
+def _first_choices(similarity: float, runs: int) -> list[tuple[int, int]]:
+    """(run, coordinate) pairs that the runs split all nodes on; about 1 / similarity for each run, at least one."""
+    chance = (1 << 64) / (similarity * COORDINATES)
+    choices = []
+    for run in range(runs):
+        lot = mix(np.arange(COORDINATES, dtype=np.uint64) + np.uint64((run + 1) << 32))
+        choices += [(run, int(j)) for j in np.flatnonzero((lot < chance) | (lot == lot.min()))]
+    return choices
+
+
+def _signer(choices: list[tuple[int, int]]):
+    """Per text: its node (a hash of its shingle set, null without words), 64 short tokens, and its first paths."""
+
     def sign(column: pa.Array) -> pa.Array:
-        keys, signatures = [], []
+        keys, signatures, paths = [], [], []
+        run = np.array([r for r, _ in choices], dtype=np.uint64)
+        chosen = [j for _, j in choices]
         for values, offsets in _sets(column):
             size = np.diff(offsets)
             full = np.flatnonzero(size)
             key = np.zeros(len(size), dtype=np.uint64)
-            lowest = np.zeros((len(size), COORDINATES), dtype=np.uint16)
+            lowest = np.zeros((len(size), COORDINATES), dtype=np.uint64)
             if len(full):
                 at = offsets[full]
                 key[full] = mix(np.add.reduceat(mix(values), at) + size[full].astype(np.uint64))
                 for j, by in enumerate(_MULTIPLIERS):
-                    lowest[full, j] = mix(np.minimum.reduceat(values * by, at)) >> np.uint64(48)
+                    lowest[full, j] = mix(np.minimum.reduceat(values * by, at))
             keys.append(pa.array(key.view(np.int64), mask=size == 0))
-            signatures += [row.tobytes() for row in lowest]
+            signatures += [row.tobytes() for row in (lowest >> np.uint64(48)).astype(np.uint16)]
+            paths.append(mix(lowest[:, chosen] + mix(run * np.uint64(COORDINATES) + np.array(chosen, dtype=np.uint64))).ravel())
+        flat = np.concatenate(paths) if paths else np.empty(0, dtype=np.uint64)
+        lists = pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(choices), pa.array(flat.view(np.int64)))
         return pa.StructArray.from_arrays(
-            [pa.concat_arrays(keys) if keys else pa.array([], pa.int64()), pa.array(signatures, pa.binary())],
-            ["node", "signature"],
+            [pa.concat_arrays(keys) if keys else pa.array([], pa.int64()), pa.array(signatures, pa.binary()), lists],
+            ["node", "signature", "paths"],
         )
 
-    def run(column: pa.Array) -> pa.Array:
+    def run_on(column: pa.Array) -> pa.Array:
         return sign(column)
 
-    return F.arrow_udf(run, "struct<node:bigint,signature:binary>")
+    return F.arrow_udf(run_on, "struct<node:bigint,signature:binary,paths:array<bigint>>")
 
 
 def _as_matrix(signatures) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), dtype=np.uint16).reshape(-1, COORDINATES)
 
 
-def _splitter(similarity: float, runs: int | None):
-    """One level of the recursion: each row's children, or with `runs`, the first level of every run."""
-    chance = np.uint64(int((1 << 64) / (similarity * COORDINATES)))
-
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coordinate = mix(np.arange(COORDINATES, dtype=np.uint64) + np.uint64(1 << 32))
-        for rows in batches:
-            tokens = _as_matrix(rows["signature"]).astype(np.uint64)
-            for run in range(runs or 1):
-                path = (
-                    np.full(len(rows), mix(np.array([run + 1], dtype=np.uint64))[0])
-                    if runs else rows["path"].to_numpy(dtype=np.int64).view(np.uint64)
-                )
-                choice = mix(path[:, None] ^ coordinate)
-                # The smallest is always chosen, so no path ends early.
-                row, j = np.nonzero((choice < chance) | (choice == choice.min(1, keepdims=True)))
-                child = mix(choice[row, j] + tokens[row, j])
-                yield pd.DataFrame(
-                    {"path": child.view(np.int64), "node": rows["node"].to_numpy()[row], "signature": rows["signature"].to_numpy()[row]}
-                )
-
-    return split
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each row's next path: its token at the coordinate that its path draws."""
+    for rows in batches:
+        tokens = _as_matrix(rows["signature"]).astype(np.uint64)
+        draw = mix(rows["path"].to_numpy(dtype=np.int64).view(np.uint64))
+        token = tokens[np.arange(len(rows)), (draw % np.uint64(COORDINATES)).astype(np.int64)]
+        yield rows.assign(path=mix(draw + token).view(np.int64), before=rows["n"])[["path", "node", "signature", "before"]]
 
 
 def _smallest_linked(alike: np.ndarray) -> np.ndarray:
@@ -137,36 +140,46 @@ def _bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"u": join(u), "v": join(v)})
 
 
-def candidate_links(nodes: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """(u, v) that connect all nodes (node, signature) which may be similar.
+def candidate_links(nodes: DataFrame) -> DataFrame:
+    """(u, v) that connect all nodes (node, signature, paths) which may be similar.
 
-    A run finds a pair at the threshold with a chance of at least 1 / (DEPTH + 1),
-    and in most buckets, which are small after one split, of 1 - 1/e.
+    Buckets of more than BUCKET nodes are split again, on one token each time. One
+    that a split leaves nearly whole holds nodes that are nearly equal: it is linked
+    as it is, and the exact comparison decides.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(math.exp(-1)) * 2)
-    kind = "path bigint, node bigint, signature binary"
-    level = nodes.select("node", "signature").mapInPandas(_splitter(similarity, runs), kind)
+    size = F.count("*").over(Window.partitionBy("path"))
+    level = (
+        nodes.select("node", F.explode("paths").alias("path"))
+        .withColumn("n", size)
+        .where("n > 1")
+        .join(nodes.select("node", "signature"), "node")
+        .withColumn("before", F.lit(None).cast("bigint"))
+    )
     links = []
-    for depth in range(DEPTH):
-        together = Window.partitionBy("path")
-        level = level.withColumn("n", F.count("*").over(together)).where("n > 1").checkpoint()
-        small = level.where(F.col("n") <= BUCKET).drop("n")
+    while True:
+        level = level.checkpoint()
+        small = level.where(F.col("n") <= BUCKET).select("path", "node", "signature")
         links.append(
             small.repartition("path").sortWithinPartitions("path").mapInPandas(_compare_buckets, "u bigint, v bigint")
         )
-        level = level.where(F.col("n") > BUCKET).drop("n")
-        if level.isEmpty():
+        large = level.where(F.col("n") > BUCKET)
+        if large.isEmpty():
             break
-        if depth < DEPTH - 1:
-            level = level.mapInPandas(_splitter(similarity, None), kind)
-    else:
-        # Still together after every split: nearly equal. The exact comparison decides.
-        head = level.groupBy("path").agg(F.min("node").alias("v"))
-        links.append(level.join(head, "path").select(F.col("node").alias("u"), "v"))
+        dense = F.coalesce(F.col("n") >= DENSE * F.col("before"), F.lit(False))
+        whole = large.where(dense)
+        head = whole.groupBy("path").agg(F.min("node").alias("v"))
+        links.append(whole.join(head, "path").select(F.col("node").alias("u"), "v"))
+        level = (
+            large.where(~dense)
+            .select("path", "node", "signature", "n")
+            .mapInPandas(_split, "path bigint, node bigint, signature binary, before bigint")
+            .withColumn("n", size)
+            .where("n > 1")
+        )
     out = links[0]
     for more in links[1:]:
         out = out.unionByName(more)
-    return out.distinct()
+    return out.distinct().checkpoint()
 
 
 def _compare_blocks(similarity: float):
@@ -206,21 +219,25 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     class_key tells classes apart where ids are null; it is null without links.
     """
     shared_dir(documents.sparkSession)
-    signed = documents.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _signer()("text").alias("s")
-    ).select("doc_id", "text_hash", "s.*").checkpoint()
+    # A run brings a pair at the threshold into one bucket with a chance of 1 - 1/e, or 0.4 after two more splits.
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - 0.4))
+    sign = _signer(_first_choices(similarity, runs))
+    signed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select(
+        "doc_id", "text_hash", "s.*"
+    ).checkpoint()
     nodes = (
         signed.where(F.col("node").isNotNull())
         .groupBy("node")
         .agg(
             F.count("*").alias("copies"),
             F.first("signature").alias("signature"),
+            F.first("paths").alias("paths"),
             F.min(F.struct("doc_id", "text_hash")).alias("one"),
             F.min("doc_id").alias("doc_id"),
         )
         .checkpoint()
     )
-    groups = components(candidate_links(nodes, similarity, recall))
+    groups = components(candidate_links(nodes))
 
     # Number each group's nodes into blocks, and bring every pair of blocks together once.
     member = Window.partitionBy("root").orderBy("node")
