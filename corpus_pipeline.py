@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.llm import decontamination, jaccard_join, queries, secret_scan, toxicity
 from starmart.llm.samples import labelled_sample
 from starmart.session import job_dir
+from starmart.sources.sinks import new_run_id
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Results are kept in the shared folder."""
-    docs, folder = queries.read(spark, sf_dir, "documents"), job_dir(spark, "corpus")
+    docs, folder = queries.read(spark, sf_dir, "documents"), f"{job_dir(spark, 'corpus', sf_dir)}/{new_run_id()}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
