@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans import affinity, analytics, estimates, load, models, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
+from starmart.sources import sinks
 from starmart.sources.feeds import Feeds
 from starmart.streaming import jobs as streams
 
@@ -21,51 +22,56 @@ def _wh(spark: SparkSession, feed_dir: str) -> Warehouse:
     return Warehouse.from_parquet(spark, feed_dir)
 
 
+def _write(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    """Build a warehouse table, store it as the current version and return it as stored."""
+    return sinks.replace(_wh(spark, feed_dir).table(table), job_dir(spark, table, feed_dir))
+
+
 # Loaders -----------------------------------------------------------------
 
 def build_dim_stores(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The store dimension: distinct store ids of the whole order feed, plus the unknown store."""
-    return _wh(spark, feed_dir).dim_stores
+    return _write(spark, feed_dir, "dim_stores")
 
 
 def build_dim_members(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The member dimension: the first valid row per member id."""
-    return _wh(spark, feed_dir).dim_members
+    return _write(spark, feed_dir, "dim_members")
 
 
 def build_dim_member_preferences(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Member preferences: every row with a member and a preference, numbered in feed order."""
-    return _wh(spark, feed_dir).dim_member_preferences
+    return _write(spark, feed_dir, "dim_member_preferences")
 
 
 def build_dim_campaigns(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The campaign dimension: the first valid row per campaign id, plus the unknown campaign."""
-    return _wh(spark, feed_dir).dim_campaigns
+    return _write(spark, feed_dir, "dim_campaigns")
 
 
 def build_dim_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The item dimension: distinct item names numbered by first appearance."""
-    return _wh(spark, feed_dir).dim_items
+    return _write(spark, feed_dir, "dim_items")
 
 
 def build_dim_dates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The calendar dimension for the default date range."""
-    return _wh(spark, feed_dir).dim_dates
+    return _write(spark, feed_dir, "dim_dates")
 
 
 def build_fact_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The order fact table: first valid row per order id, unknown store and campaign defaulted."""
-    return _wh(spark, feed_dir).fact_orders
+    return _write(spark, feed_dir, "fact_orders")
 
 
 def build_fact_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The order line fact table: every line with an order and item, item resolved, repeats kept."""
-    return _wh(spark, feed_dir).fact_order_items
+    return _write(spark, feed_dir, "fact_order_items")
 
 
 def build_fact_order_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The order status fact table: every status change with a parseable time, repeats kept."""
-    return _wh(spark, feed_dir).fact_order_status
+    return _write(spark, feed_dir, "fact_order_status")
 
 
 # Standard reports ----------------------------------------------------------
@@ -128,7 +134,8 @@ def parse_money_amounts(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every feed row a loader drops, with the first required cell that is missing or unparseable."""
-    return quality.feed_rejects(Feeds.from_parquet(spark, feed_dir))
+    rejects = quality.feed_rejects(Feeds.from_parquet(spark, feed_dir))
+    return sinks.replace(rejects, job_dir(spark, "feed_rejects", feed_dir), partition_by="feed").select(rejects.columns)
 
 
 def check_unique_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -309,50 +316,50 @@ def order_audit_sample(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the warehouse into a new run under the session's shared folder."""
-    root = job_dir(spark, "warehouse")
+    root = job_dir(spark, "warehouse", feed_dir)
     return load.build_warehouse(spark, Feeds.from_parquet(spark, feed_dir), root)
 
 
 def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the four standard reports under the session's shared folder."""
-    return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports"))
+    return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports", feed_dir))
 
 
 # Streams ------------------------------------------------------------------------------------
 
 def stream_order_status_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream the status feed into fact_order_status with rejects set aside."""
-    out = job_dir(spark, "stream_order_status_ingest")
+    out = job_dir(spark, "stream_order_status_ingest", feed_dir)
     return streams.ingest_order_status(spark, f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_orders_first_wins(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Stream the order feed into fact_orders; the first valid row per order id wins across batches."""
-    out = job_dir(spark, "stream_orders_first_wins")
+    out = job_dir(spark, "stream_orders_first_wins", feed_dir)
     return streams.ingest_orders_first_wins(spark, f"{feed_dir}/raw_orders.parquet", out)
 
 
 def stream_store_fulfilment_times(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per-store fulfilment times, kept current as order and status rows stream in."""
-    out = job_dir(spark, "stream_store_fulfilment_times")
+    out = job_dir(spark, "stream_store_fulfilment_times", feed_dir)
     return streams.live_store_fulfilment_times(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_revenue_by_store_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Revenue per store and campaign, kept current as the order feed streams in."""
-    out = job_dir(spark, "stream_revenue_by_store_campaign")
+    out = job_dir(spark, "stream_revenue_by_store_campaign", feed_dir)
     return streams.live_revenue_by_store_campaign(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_marketing.parquet", out)
 
 
 def stream_hourly_store_submissions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Orders submitted per store and clock hour, from the status stream, late rows included."""
-    out = job_dir(spark, "stream_hourly_store_submissions")
+    out = job_dir(spark, "stream_hourly_store_submissions", feed_dir)
     return streams.live_hourly_store_submissions(spark, f"{feed_dir}/raw_orders.parquet", f"{feed_dir}/raw_order_status.parquet", out)
 
 
 def stream_late_status_rows(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Flag status rows more than `lateness_seconds` behind the latest event time seen before them."""
-    out = job_dir(spark, "stream_late_status_rows")
+    out = job_dir(spark, "stream_late_status_rows", feed_dir)
     return streams.late_status_rows(spark, f"{feed_dir}/raw_order_status.parquet", out)
 
 
@@ -369,12 +376,12 @@ def member_spend_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def delivery_time_model(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Predict an order's total fulfilment minutes; returns predictions for held-out orders."""
+    """Predict an order's total fulfilment minutes; scores every submitted order."""
     return models.delivery_time_model(_wh(spark, feed_dir))
 
 
 def cancellation_risk_model(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Probability that an order is cancelled; returns scores for held-out orders."""
+    """Probability that an order is cancelled; scores every order."""
     return models.cancellation_risk_model(_wh(spark, feed_dir))
 
 

@@ -1,35 +1,14 @@
-"""Join helpers for a star schema.
-
-A dimension is broadcast only when its size is known to be small:
-
-* join_dimension leaves the choice to Spark. The planner broadcasts a side
-  whose estimated size is under spark.sql.autoBroadcastJoinThreshold, and
-  adaptive execution re-checks the real size of each shuffled side at run
-  time (spark.sql.adaptive.autoBroadcastJoinThreshold), switching a
-  sort-merge join to a broadcast hash join only then, and splitting skewed
-  partitions of the large side otherwise. No extra counting job runs.
-* checked_broadcast counts rows first, for callers that want the decision
-  fixed in the plan; it reads at most max_rows + 1 rows.
-"""
+"""Join helper for a star schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df has at most max_rows rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """df marked for broadcast when its row count is within max_rows, else df as is."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | str, how: str = "inner") -> DataFrame:
-    """Join a fact to a dimension on its unique key; strategy chosen from measured sizes."""
+    """Join a fact to a dimension on its unique key.
+
+    The strategy is Spark's: adaptive execution broadcasts a side that it has
+    measured as small, and otherwise splits the fact's skewed partitions.
+    """
     return fact.join(dim, on, how)

@@ -3,8 +3,7 @@
 A global `row_number()` or running aggregate without a partition puts a
 whole table in one task. These operators split the order into contiguous
 buckets instead, work inside each bucket in parallel, and stitch buckets
-together with a per-bucket summary that has at most `max_buckets` rows, so
-the only data combined in one place is bounded by construction.
+together with a summary of one row per bucket.
 
 Bucket bounds are equal-width when the order column is dense (a unique
 integer column then holds at most `width` rows per bucket), and sampled
@@ -19,8 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 50_000
+ROWS_PER_BUCKET = 250_000
 BUCKET = "_bucket"
 
 
@@ -37,7 +35,6 @@ def plan_buckets(
     df: DataFrame,
     order_col: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> Buckets:
     """Choose bucket bounds for `order_col` (unique, not null) with one small aggregate."""
     stats = df.agg(
@@ -46,9 +43,9 @@ def plan_buckets(
         F.max(order_col).alias("hi"),
     ).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    nb = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if n == 0 or nb == 1:
+    if n == 0:
         return Buckets(F.lit(0), 1)
+    nb = math.ceil(n / rows_per_bucket)
     span = hi - lo + 1
     if span <= 4 * n:
         # Dense: a bucket of `width` consecutive values holds at most `width` rows.
@@ -58,7 +55,7 @@ def plan_buckets(
     # Sparse or skewed: sampled quantile bounds (nb - 1 values on the driver),
     # applied by a JVM-side binary search.
     probs = [i / nb for i in range(1, nb)]
-    cuts = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * nb))))
+    cuts = sorted(set(df.approxQuantile(order_col, probs or [0.5], 1.0 / (4 * nb))))
     return Buckets(F.col(order_col).cast("double"), len(cuts) + 1, cuts)
 
 
@@ -87,20 +84,17 @@ def dense_ids(
     cheaper DataFrame whose `order_col` values include all of df's (such as
     the raw feed a filtered table came from); buckets are planned on it,
     and a bucket of the superset holds at least as many rows as the subset.
-    When one bucket suffices, no offsets are needed and no counting job runs.
     """
     b = plan_buckets(domain if domain is not None else df, order_col, rows_per_bucket)
     staged = _with_bucket(df, b)
     within = Window.partitionBy(BUCKET).orderBy(order_col)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if b.count == 1:
-        return staged.withColumn(id_col, (start_col + F.row_number().over(within) - 1).cast("bigint")).drop(BUCKET)
     counts = staged.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per bucket: a single-partition window is bounded by MAX_BUCKETS.
+    # One row per bucket, so this window sees one row for every `rows_per_bucket`.
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(BUCKET, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     return (
-        staged.join(F.broadcast(offsets), BUCKET)
+        staged.join(offsets, BUCKET)
         .withColumn(id_col, (start_col + F.col("_offset") + F.row_number().over(within) - 1).cast("bigint"))
         .drop(BUCKET, "_offset")
     )
@@ -124,7 +118,7 @@ def running_max_before(
     carried = per_bucket.select(BUCKET, F.max("_bmax").over(before).alias("_carry"))
     within = Window.partitionBy(BUCKET).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        staged.join(F.broadcast(carried), BUCKET)
+        staged.join(carried, BUCKET)
         .withColumn(out_col, F.greatest(F.col("_carry"), F.max(value_col).over(within)))
         .drop(BUCKET, "_carry")
     )

@@ -1,99 +1,23 @@
-"""Item pair affinity: how many orders hold each pair of items together.
-
-For a menu of M items, the counts are the item-by-item product XᵀX of the
-order-by-item incidence matrix X. Orders are hash-partitioned and sorted
-within each partition, so every order's items arrive together; each task
-multiplies its slice of X in chunks with numpy and emits at most M² partial
-counts, which an ordinary aggregation sums. No task ever lists the pairs of
-an order, and a huge order costs one row per distinct item.
-"""
+"""Item pair affinity: how many orders hold each pair of items together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import loaders
 
-MAX_MATRIX_ITEMS = 4096
-_CELLS_PER_CHUNK = 1 << 24
-
-
-def _partition_counts(m: int, cells_per_chunk: int = _CELLS_PER_CHUNK):
-    """The per-task function. It is self-contained (imports inside), so it is
-    shipped to workers by value and needs no package installed there."""
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-
-        def gram(orders, items):
-            acc = np.zeros((m, m), dtype=np.int64)
-            if len(orders) == 0:
-                return acc
-            codes, _ = pd.factorize(orders, sort=False)
-            n = int(codes.max()) + 1
-            step = max(1, cells_per_chunk // m)
-            for lo in range(0, n, step):
-                sel = (codes >= lo) & (codes < lo + step)
-                x = np.zeros((min(step, n - lo), m), dtype=np.float32)
-                x[codes[sel] - lo, items[sel]] = 1.0
-                acc += (x.T @ x).round().astype(np.int64)
-            return acc
-
-        acc = np.zeros((m, m), dtype=np.int64)
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            last = pdf["order_id"].iloc[-1]
-            open_order = (pdf["order_id"] == last).to_numpy()
-            done = pdf[~open_order]
-            carry = pdf[open_order]
-            acc += gram(done["order_id"].to_numpy(), done["idx"].to_numpy())
-        if carry is not None and not carry.empty:
-            acc += gram(carry["order_id"].to_numpy(), carry["idx"].to_numpy())
-        a, b = np.nonzero(np.triu(acc))
-        yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32), "n": acc[a, b]})
-
-    return run
-
 
 def item_pair_affinity(order_lines: DataFrame) -> DataFrame:
     """Pairs of different items sharing an order: orders holding both, and each.
 
     `order_lines` has order_id and item_name (every repeat allowed). Names
-    compare verbatim; item_a sorts before item_b by code point.
+    compare verbatim; item_a sorts before item_b by code point. Each order is
+    reduced to its distinct items before they are paired.
     """
     pairs = order_lines.where(F.col("order_id").isNotNull() & F.col("item_name").isNotNull()).select(
         "order_id", "item_name"
     ).distinct()
-    names = pairs.select("item_name").distinct()
-    m = names.count()
-    if m > MAX_MATRIX_ITEMS:
-        return _pairs_by_join(pairs)
-    # At most MAX_MATRIX_ITEMS rows: a single ordered window and a broadcast are bounded.
-    index = names.withColumn("idx", (F.row_number().over(Window.orderBy("item_name")) - 1).cast("int"))
-    coded = pairs.join(F.broadcast(index), "item_name").select("order_id", "idx")
-    arranged = coded.repartition("order_id").sortWithinPartitions("order_id")
-    partial = arranged.mapInPandas(_partition_counts(m), "a int, b int, n long")
-    counts = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    single = counts.where(F.col("a") == F.col("b")).select(F.col("a").alias("i"), F.col("n").alias("orders"))
-    both = counts.where(F.col("a") < F.col("b"))
-    name_of = F.broadcast(index.select(F.col("idx").alias("i"), "item_name"))
-    out = (
-        both.join(single.withColumnRenamed("i", "a").withColumnRenamed("orders", "orders_a"), "a")
-        .join(single.withColumnRenamed("i", "b").withColumnRenamed("orders", "orders_b"), "b")
-        .join(name_of.withColumnRenamed("i", "a").withColumnRenamed("item_name", "item_a"), "a")
-        .join(name_of.withColumnRenamed("i", "b").withColumnRenamed("item_name", "item_b"), "b")
-    )
-    return out.select("item_a", "item_b", F.col("n").alias("orders_both"), "orders_a", "orders_b")
-
-
-def _pairs_by_join(pairs: DataFrame) -> DataFrame:
-    """The same counts by a self join on order id, for menus too large for a dense matrix."""
     per_item = pairs.groupBy("item_name").agg(F.count(F.lit(1)).alias("orders"))
     a, b = pairs.alias("a"), pairs.alias("b")
     joined = a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.item_name") < F.col("b.item_name")))

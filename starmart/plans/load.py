@@ -107,9 +107,13 @@ def build_warehouse(
     feeds: Feeds,
     root: str,
     calendar: Calendar = DEFAULT_CALENDAR,
+    on_violation: str = "quarantine",
 ) -> DataFrame:
     """Rebuild the nine tables from the feeds into a new run under root and publish it.
 
+    Nothing is published before all nine tables are checked. With `on_violation`
+    "fail", a row that breaks a rule stops the load and the last run stays current.
+
     Returns one row per table: table_name, rows_loaded, rows_quarantined.
     """
     wh = Warehouse(feeds, calendar)
@@ -138,6 +142,8 @@ def build_warehouse(
             # Quarantined items still name lines; resolve against the whole dimension.
             built[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}")
         counts.append((table, int(n["loaded"]), int(n["quarantined"])))
+        if on_violation == "fail" and n["quarantined"]:
+            raise ValueError(f"{table}: {n['quarantined']} rows break a rule; run {run_id} is not published")
         log.info("%s: %d loaded, %d quarantined in %.1f s", table, n["loaded"], n["quarantined"], time.perf_counter() - started)
     summary = spark.createDataFrame(counts, "table_name string, rows_loaded bigint, rows_quarantined bigint")
     sinks.write_manifest(spark, root, run_id, summary)

@@ -16,7 +16,7 @@ STANDARD_REPORTS = {
 
 
 def publish_reports(spark: SparkSession, wh, out_root: str) -> DataFrame:
-    """Compute the standard reports and write each to `<out_root>/<report>`, replacing it.
+    """Compute the standard reports and write each as the current version of `<out_root>/<report>`.
 
     A sorted DataFrame is written as range-partitioned part files in order,
     so reading the parts in name order gives the report's sort order.
@@ -25,6 +25,5 @@ def publish_reports(spark: SparkSession, wh, out_root: str) -> DataFrame:
     counts = []
     for name, build in STANDARD_REPORTS.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        sinks.overwrite(build(wh), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        counts.append((name, sinks.replace(build(wh), path).count()))
     return spark.createDataFrame(counts, "report_name string, report_rows bigint")

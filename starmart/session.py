@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -31,9 +31,9 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a job, under the shared folder."""
-    return f"{shared_dir(spark)}/starmart/{name}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, name: str, input_dir: str) -> str:
+    """A job's folder for one input, under the shared folder; the same on every run."""
+    return f"{shared_dir(spark)}/starmart/{name}/{hashlib.sha256(input_dir.encode()).hexdigest()[:16]}"
 
 
 RECOMMENDED_CONF = {

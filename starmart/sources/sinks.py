@@ -73,6 +73,26 @@ def overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace(df: DataFrame, root: str, partition_by: str | None = None) -> DataFrame:
+    """Write df as the current version of the table at root, and return it as stored.
+
+    Each version is a folder of its own, complete once Spark has committed it, so
+    readers of an earlier one aren't disturbed. Earlier versions stay.
+    """
+    path = f"{root.rstrip('/')}/{new_run_id()}"
+    writer = df.write.partitionBy(partition_by) if partition_by else df.write
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version written by `replace`."""
+    done = [v for v in list_dirs(spark, root) if exists(spark, f"{root.rstrip('/')}/{v}/_SUCCESS")]
+    if not done:
+        raise FileNotFoundError(f"no complete version under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{done[-1]}")
+
+
 def append(df: DataFrame, path: str) -> None:
     """Add df's rows to path, keeping duplicates."""
     df.write.mode("append").parquet(path)

@@ -267,7 +267,8 @@ def late_status_rows(
             parse_timestamp(normalize_nulls("StatusTimestamp")).alias("status_timestamp"),
         ).where(F.col("status_timestamp").isNotNull())
         within = running_max_before(parsed, "feed_row", "status_timestamp", "_within")
-        high = F.greatest(F.lit(prior).cast("timestamp_ntz"), F.col("_within"))
+        # As text: a Python datetime literal would be shifted by the session's time zone.
+        high = F.greatest(F.lit(prior and prior.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("_within"))
         lag = F.timestamp_diff("SECOND", F.col("status_timestamp"), high)
         late.write(within.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > lateness_seconds), batch_id)
         marks.write(parsed.agg(F.max("status_timestamp").alias("high_mark")), batch_id)

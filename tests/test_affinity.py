@@ -3,7 +3,7 @@
 import itertools
 import random
 
-from starmart.plans.affinity import _pairs_by_join, item_pair_affinity
+from starmart.plans.affinity import item_pair_affinity
 
 
 def _brute(rows):
@@ -30,5 +30,3 @@ def test_matches_brute_force(spark):
     want = _brute(rows)
     got = sorted(tuple(r) for r in item_pair_affinity(df).collect())
     assert got == want
-    by_join = sorted(tuple(r) for r in _pairs_by_join(df.where("order_id IS NOT NULL AND item_name IS NOT NULL").distinct()).collect())
-    assert by_join == want
