@@ -110,21 +110,24 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _list_windows(texts: pa.Array, places: pa.Array) -> pa.Array:
-    """Hash and start of each window of the given runs (start, count) of each text."""
-    out_start, out_hash, sizes = [], [], []
-    lists = places.to_pylist()
+def _list_windows(texts: pa.Array, runs: pa.Array) -> pa.Array:
+    """For each of a text's runs (start, count, gram): the gram, the start, and every window's hash."""
+    grams, starts, hashes, sizes, per_text = [], [], [], [], []
+    lists = runs.to_pylist()
     for low, _, data, offsets in text_slices(texts):
         sums, undo = prefix_hashes(data)
         for i, base in enumerate(offsets[:-1]):
-            runs = np.array([(r["start"], r["count"]) for r in lists[low + i] or []], dtype=np.int64).reshape(-1, 2)
-            start = np.repeat(runs[:, 0] - np.cumsum(runs[:, 1]) + runs[:, 1], runs[:, 1]) + np.arange(runs[:, 1].sum())
-            at = start + base
-            out_hash.append(mix((sums[at + LENGTH] - sums[at]) * undo[at]))
-            out_start.append(start)
-            sizes.append(len(start))
-    fields = pa.StructArray.from_arrays([pa.array(_join(out_hash, np.uint64).view(np.int64)), pa.array(_join(out_start))], ["window", "start"])
-    return pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), fields)
+            per_text.append(len(lists[low + i]))
+            for run in lists[low + i]:
+                at = np.arange(base + run["start"], base + run["start"] + run["count"])
+                hashes.append(mix((sums[at + LENGTH] - sums[at]) * undo[at]))
+                grams.append(run["gram"])
+                starts.append(run["start"])
+                sizes.append(run["count"])
+    edges = lambda counts: np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+    windows = pa.ListArray.from_arrays(edges(sizes), pa.array(_join(hashes, np.uint64).view(np.int64)))
+    fields = pa.StructArray.from_arrays([pa.array(grams, pa.int64()), pa.array(starts, pa.int64()), windows], ["gram", "start", "windows"])
+    return pa.ListArray.from_arrays(edges(per_text), fields)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -145,31 +148,34 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         .withColumn("mixed", F.min("around").over(of_gram) != F.max("around").over(of_gram))
         .withColumn("again", F.col("again") | (place > F.col("first")))
         .where("again OR mixed")
-        .select("doc", "place", "count", "again")
+        .select("gram", "doc", "place", F.col("count").cast("bigint").alias("count"), "again")
         .checkpoint()
     )
     start = F.expr(f"place & {(1 << _START_BITS) - 1}").alias("start")
     part = F.shiftright("place", _START_BITS).alias("part")
-    unsure = (
-        listed.where("NOT again").distinct().groupBy("doc", part).agg(F.collect_list(F.struct(start, F.col("count").cast("bigint").alias("count"))).alias("runs"))
-    )
-    def windows(texts: pa.Array, places: pa.Array) -> pa.Array:
-        return _list_windows(texts, places)
+    run = F.struct(start, "count", "gram")
+    unsure = listed.where("NOT again").distinct().groupBy("doc", part).agg(F.collect_list(run).alias("runs"))
+
+    def windows(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        return _list_windows(texts, runs)
 
-    compare = F.arrow_udf(windows, "array<struct<window:bigint,start:bigint>>")
-    whole = Window.partitionBy("window")
+    compare = F.arrow_udf(windows, "array<struct<gram:bigint,start:bigint,windows:array<bigint>>>")
+    # Equal windows have equal grams: runs travel packed, and are unpacked where they meet.
+    whole = Window.partitionBy("gram", "window")
     at = F.struct("doc", "part", "start")
     edges = (
         documents.join(unsure, ["doc", "part"])
-        .dropDuplicates(["doc", "part"])
-        .select("doc", "part", F.explode(compare("text", "runs")).alias("w"))
-        .select("doc", "part", "w.*")
+        .select("doc", "part", F.explode(compare("text", "runs")).alias("r"))
+        .select("doc", "part", "r.*")
+        .repartition("gram")
+        .select("doc", "part", "gram", "start", F.posexplode("windows").alias("shift", "window"))
+        .select("doc", "part", "gram", (F.col("start") + F.col("shift")).alias("start"), "window")
         .withColumn("first", F.min(at).over(whole))
         .where(at > F.col("first"))
         .select("doc", "part", "start", F.lit(1).cast("bigint").alias("count"))
     )
     return (
-        listed.where("again").select("doc", part, start, F.col("count").cast("bigint").alias("count"))
+        listed.where("again").select("doc", part, start, "count")
         .unionByName(edges)
         .groupBy("doc", "part")
         .agg(F.collect_list(F.struct("start", "count")).alias("spans"))
@@ -214,16 +220,18 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     document; other texts that share a doc_id follow each other in a fixed order.
     """
     shared_dir(documents.sparkSession)
-    documents = documents.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
+    kind = documents.schema["doc_id"].dataType
+    null_id = F.lit(-(1 << 63))
+    # One projection for both joins with the texts, so that they share one shuffle of them.
+    texts = documents.select(
+        F.coalesce(F.col("doc_id").cast("bigint"), null_id).alias("doc"),
         F.expr("xxhash64(text) & 65535").alias("part"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    keyed = documents.select("doc", "part", "text")
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _remove(texts, spans)
 
     cut = F.arrow_udf(remove, "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string>")
-    return documents.join(repeated_spans(keyed), ["doc", "part"], "left").select("doc_id", cut("text", "spans").alias("c")).select("doc_id", "c.*")
+    doc_id = F.when(F.col("doc") != null_id, F.col("doc")).cast(kind).alias("doc_id")
+    return texts.join(repeated_spans(texts), ["doc", "part"], "left").select(doc_id, cut("text", "spans").alias("c")).select("doc_id", "c.*")
