@@ -26,7 +26,7 @@ from starmart.llm.hashing import mix, prefix_hashes, text_slices
 from starmart.session import shared_dir
 
 LENGTH = 100
-GRAM = 32
+GRAM = 24
 # A longer text is cut here, with LENGTH - 1 bytes of overlap, so that positions fit beside hashes.
 _PIECE_BITS = 25
 _START_BITS = 40
@@ -67,8 +67,9 @@ def _anchors(data: np.ndarray, offsets: np.ndarray):
     count = np.diff(np.append(first, len(inside)))
     start = inside[first]
     end = start + count + LENGTH - 1
-    # Both the bytes and the anchor's place in them decide which windows are equal.
-    around = mix((sums[end] - sums[start]) * undo[start] + mix(((anchor[first] - start) * 1000 + count).astype(np.uint64)))
+    # Both the bytes and the anchor's place in them decide which windows are equal. It is only
+    # compared between equal grams, for which 48 bits are enough.
+    around = mix((sums[end] - sums[start]) * undo[start] + mix(((anchor[first] - start) * 1000 + count).astype(np.uint64))) >> np.uint64(16)
     return row[first], start, count, hashed[anchor[first]], around
 
 
@@ -100,10 +101,10 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         first[1:] = around[1:] != around[:-1]
         head = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0)) if len(order) else order
         again = (doc_id != doc_id[head]) | (place != place[head])
-        spread = mix(place.view(np.uint64) ^ mix(doc_id.view(np.uint64)))
+        spread = mix(place.view(np.uint64) ^ mix(doc_id.view(np.uint64))) >> np.uint64(48)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(np.where(again, spread, gram).view(np.int64)), pa.array(around.view(np.int64)),
+                pa.array(np.where(again, spread, gram).view(np.int64)), pa.array(np.where(again, 0, around).astype(np.int64)),
                 pa.array(doc_id), pa.array(place), pa.array(count.astype(np.int16)), pa.array(again),
             ],
             ["gram", "around", "doc", "place", "count", "again"],
