@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+SLICES = 64
+
 
 def held_out(fold: int, folds: int):
     """Whether a document belongs to the fold kept from training."""
@@ -15,14 +17,19 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     """(text, label) of at most `per_label` documents of each label, chosen by a hash of doc_id.
 
     `labels` has doc_id and label; nulls in either, and null texts, are left out.
-    Only ids are ranked, so texts outside the sample are never shuffled.
+    Only ids are ranked, so texts outside the sample are never shuffled. They are
+    ranked in slices first, as one label may have most of the rows.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    ranked = lambda *by: F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
-        .withColumn("rank", F.row_number().over(order))
+        .withColumn("slice", F.crc32(F.col("doc_id").cast("string").cast("binary")) % SLICES)
+        .withColumn("rank", ranked("label", "slice"))
+        .where(F.col("rank") <= per_label)
+        .withColumn("rank", ranked("label"))
         .where(F.col("rank") <= per_label)
         .select("doc_id", "label")
     )
