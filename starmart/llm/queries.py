@@ -16,16 +16,7 @@ from starmart.llm import (
     secret_scan,
     syncmers,
     token_counts,
-)
-from starmart.llm import (
-    decontamination,
-    jaccard_join,
-    language_id,
-    mixing,
-    repeated_spans,
-    secret_scan,
-    syncmers,
-    token_counts,
+    toxicity,
 )
 from starmart.llm.samples import held_out, labelled_sample
 
@@ -49,7 +40,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents outside the held-out third."""
     documents, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
     learn = labels.where(~held_out(1, 3)).select("doc_id", F.col("toxic").alias("label"))
-    score = toxic.toxicity(toxic.fit(labelled_sample(documents, learn, TOXIC_SAMPLE)))
+    score = toxicity.toxicity(toxicity.fit(labelled_sample(documents, learn, TOXIC_SAMPLE)))
     return documents.select("doc_id", held_out(1, 3).alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_SCORE).cast("int")
     )
