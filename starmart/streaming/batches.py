@@ -29,31 +29,30 @@ class BatchOutput:
         self.root = root.rstrip("/")
         self.schema = schema
 
-    def committed(self) -> dict[int, str]:
-        """batch_id -> path of the first committed attempt."""
-        out = {}
-        for b in list_dirs(self.spark, self.root):
-            m = _B.match(b)
-            if not m:
-                continue
-            for a in list_dirs(self.spark, f"{self.root}/{b}"):
-                path = f"{self.root}/{b}/{a}"
-                if exists(self.spark, f"{path}/_SUCCESS"):
-                    out[int(m.group(1))] = path
-                    break
-        return out
-
-    def has(self, batch_id: int) -> bool:
-        return batch_id in self.committed()
+    def _attempt(self, batch_id: int) -> str | None:
+        """Path of a batch's first committed attempt."""
+        folder = f"{self.root}/b={batch_id}"
+        paths = (f"{folder}/{a}" for a in list_dirs(self.spark, folder))
+        return next((p for p in paths if exists(self.spark, f"{p}/_SUCCESS")), None)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*[f.name for f in self.schema.fields]).write.parquet(
             f"{self.root}/b={batch_id}/a={uuid.uuid4().hex}"
         )
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Rows of committed batches, optionally only those with a smaller batch id."""
-        paths = [p for b, p in sorted(self.committed().items()) if before is None or b < before]
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Rows of one committed batch; none for a batch before the first."""
+        if batch_id < 0:
+            return self.spark.createDataFrame([], self.schema)
+        path = self._attempt(batch_id)
+        if path is None:
+            raise FileNotFoundError(f"batch {batch_id} is not committed under {self.root}")
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """Rows of all committed batches."""
+        batches = sorted(int(m.group(1)) for m in map(_B.match, list_dirs(self.spark, self.root)) if m)
+        paths = [p for p in map(self._attempt, batches) if p]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

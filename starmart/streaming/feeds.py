@@ -3,15 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from starmart.sources.feeds import FEED_COLUMNS, bind_feed
-
-
-def feed_schema(feed: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField("feed_row", T.LongType())] + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS[feed]]
-    )
+from starmart.sources.feeds import bind_feed, feed_schema
 
 
 def read_feed_stream(

@@ -63,7 +63,7 @@ STATUS_MINIMUMS = T.StructType([
     T.StructField("status_timestamp", T.TimestampNTZType()),
 ])
 STORE_IDS = T.StructType([T.StructField("StoreID", T.StringType())])
-ORDER_IDS = T.StructType([T.StructField("order_id", T.StringType())])
+ROW_TOTALS = T.StructType([T.StructField("rows", T.LongType())])
 REVENUE_INCREMENTS = T.StructType([
     T.StructField("store_id", T.StringType()),
     T.StructField("campaign_id", T.StringType()),
@@ -80,7 +80,7 @@ LATE_ROWS = T.StructType([
 HIGH_MARKS = T.StructType([T.StructField("high_mark", T.TimestampNTZType())])
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+def _run(stream: DataFrame, handle, checkpoint: str, mode: str = "append") -> None:
     """Process everything available now, in as many micro-batches as the source gives, then stop."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -89,10 +89,27 @@ def _run(stream: DataFrame, handle, checkpoint: str) -> None:
         finally:
             df.unpersist()
 
-    q = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = (
+        stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
     q.awaitTermination()
 
 
+def _new_orders(feed: DataFrame) -> DataFrame:
+    """The first valid row of each order id, in the micro-batch that brings the id. Run in update mode.
+
+    The keyed state has an id's first row, by batch time and then feed_row, and
+    the time of its latest batch. The two times are equal only in its first batch.
+    """
+    columns = [f.name for f in ORDER_TABLE.fields if f.name != "order_id"]
+    valid = loaders.stage_rows_fact_orders(feed).withColumn("batch_time", F.current_timestamp())
+    seen = valid.groupBy("order_id").agg(
+        F.min(F.struct("batch_time", "feed_row", *columns)).alias("first"), F.max("batch_time").alias("latest")
+    )
+    return seen.where("first.batch_time = latest").select("order_id", *[f"first.{c}" for c in columns])
+
+
 def _load_time() -> F.Column:
     return loaders.load_time_literal(dt.datetime.now().replace(microsecond=0))
 
@@ -102,16 +119,20 @@ def _load_time() -> F.Column:
 def ingest_order_status(spark: SparkSession, status_path: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the status feed into fact_order_status with rejects set aside.
 
-    status_id continues across batches: a batch starts after the row count
-    of all earlier committed batches, so the ids equal those of one batch load.
+    status_id continues across batches, so the ids equal those of one batch
+    load. Each batch leaves the number of rows so far for the next one.
     """
     table = BatchOutput(spark, f"{out_root}/fact_order_status", STATUS_TABLE)
     rejects = BatchOutput(spark, f"{out_root}/rejects", REJECTS)
+    totals = BatchOutput(spark, f"{out_root}/row_totals", ROW_TOTALS)
 
     def handle(df: DataFrame, batch_id: int) -> None:
         rejects.write(feed_rejects_of("raw_order_status", df), batch_id)
-        start = table.read(before=batch_id).count() + 1
-        table.write(dense_ids(loaders.kept_statuses(df), "feed_row", "status_id", start=start), batch_id)
+        last = totals.read_batch(batch_id - 1).first()
+        before = last["rows"] if last else 0
+        table.write(dense_ids(loaders.kept_statuses(df), "feed_row", "status_id", start=before + 1), batch_id)
+        rows = before + table.read_batch(batch_id).count()
+        totals.write(spark.createDataFrame([(rows,)], ROW_TOTALS), batch_id)
 
     _run(read_feed_stream(spark, status_path, "raw_order_status", max_files_per_trigger), handle, f"{out_root}/_checkpoint")
     return table.read()
@@ -120,42 +141,20 @@ def ingest_order_status(spark: SparkSession, status_path: str, out_root: str, ma
 def ingest_orders_first_wins(spark: SparkSession, orders_path: str, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the order feed into fact_orders; the first valid row per order id wins across batches.
 
-    Valid rows are parsed with the batch loader's expressions, then grouped
-    by order id with applyInPandasWithState: the keyed state remembers ids
-    already written (kept in the checkpointed state store, so a restart
-    resumes it), and a new id emits its row with the smallest feed_row in the
-    batch. The table is a file sink, exactly once across restarts. Rejected
-    rows go to a reject output from a second query over the same feed.
+    Ids already written are remembered in the checkpointed keyed state, so a
+    restart resumes it. Rejected rows go to a reject output from a second
+    query over the same feed.
     """
+    table = BatchOutput(spark, f"{out_root}/fact_orders", ORDER_TABLE)
     rejects = BatchOutput(spark, f"{out_root}/rejects", REJECTS)
+    feed = read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger)
     _run(
-        read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger),
+        feed,
         lambda df, batch_id: rejects.write(feed_rejects_of("raw_orders", df), batch_id),
         f"{out_root}/_checkpoint_rejects",
     )
-    names = [f.name for f in ORDER_TABLE.fields]
-
-    def first_unseen(key, frames, state):
-        import pandas as pd
-
-        if state.exists:
-            return
-        rows = pd.concat(list(frames), ignore_index=True)
-        state.update((True,))
-        yield rows.loc[[rows["feed_row"].idxmin()], names]
-
-    stream = read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger)
-    valid = loaders.stage_rows_fact_orders(stream)
-    picked = valid.groupBy("order_id").applyInPandasWithState(
-        first_unseen, ORDER_TABLE, T.StructType([T.StructField("written", T.BooleanType())]), "append", "NoTimeout"
-    )
-    table = f"{out_root}/fact_orders"
-    q = (
-        picked.writeStream.format("parquet").option("path", table)
-        .option("checkpointLocation", f"{out_root}/_checkpoint").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    return spark.read.schema(ORDER_TABLE).parquet(table)
+    _run(_new_orders(feed), table.write, f"{out_root}/_checkpoint_orders", "update")
+    return table.read()
 
 
 # Live reports -----------------------------------------------------------------------------
@@ -209,27 +208,23 @@ def live_revenue_by_store_campaign(
 ) -> DataFrame:
     """Revenue per store and campaign, kept current as the order feed streams in.
 
-    Each batch adds only orders whose id was never counted, so a later row
-    for a counted order changes nothing; the report sums the increments.
+    Each batch adds only orders whose id is new, so a later row for a counted
+    order changes nothing; the report sums the increments.
     """
-    counted = BatchOutput(spark, f"{out_root}/counted_orders", ORDER_IDS)
     increments = BatchOutput(spark, f"{out_root}/revenue_increments", REVENUE_INCREMENTS)
     stores = BatchOutput(spark, f"{out_root}/store_ids", STORE_IDS)
+    feed = read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        stores.write(df.where(F.col("StoreID").isNotNull()).select("StoreID").distinct(), batch_id)
-        firsts = loaders.build_fact_orders(df, _load_time())
-        new = firsts.join(counted.read(before=batch_id), "order_id", "left_anti").persist()
-        counted.write(new.select("order_id"), batch_id)
-        increments.write(
-            new.groupBy("store_id", "campaign_id").agg(
-                F.sum("total").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
-            ),
-            batch_id,
-        )
-        new.unpersist()
-
-    _run(read_feed_stream(spark, orders_path, "raw_orders", max_files_per_trigger), handle, f"{out_root}/_checkpoint")
+    def add(new: DataFrame, batch_id: int) -> None:
+        revenue = [F.sum("total").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")]
+        increments.write(new.groupBy("store_id", "campaign_id").agg(*revenue), batch_id)
+
+    _run(
+        feed,
+        lambda df, batch_id: stores.write(df.where(F.col("StoreID").isNotNull()).select("StoreID").distinct(), batch_id),
+        f"{out_root}/_checkpoint_stores",
+    )
+    _run(_new_orders(feed), add, f"{out_root}/_checkpoint_orders", "update")
     per_group = increments.read().groupBy("store_id", "campaign_id").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("gross_revenue"), F.sum("orders").cast("bigint").alias("total_orders")
     )
@@ -254,24 +249,25 @@ def late_status_rows(
 ) -> DataFrame:
     """Flag status rows more than `lateness_seconds` behind the latest event time seen before them.
 
-    The high mark carried between batches is one value per batch; inside a
-    batch it is a bucketed running maximum over feed_row.
+    Each batch leaves the latest time so far for the next one; inside a batch
+    it is a bucketed running maximum over feed_row.
     """
     late = BatchOutput(spark, f"{out_root}/late_rows", LATE_ROWS)
     marks = BatchOutput(spark, f"{out_root}/high_marks", HIGH_MARKS)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        prior = marks.read(before=batch_id).agg(F.max("high_mark").alias("m")).first()["m"]
+        last = marks.read_batch(batch_id - 1).first()
+        # As text: a Python datetime literal would be shifted by the session's time zone.
+        prior = F.lit(last["high_mark"].isoformat(sep=" ") if last and last["high_mark"] else None).cast("timestamp_ntz")
         parsed = df.select(
             "feed_row", F.col("OrderID").alias("order_id"), F.col("Status").alias("status"),
             parse_timestamp(normalize_nulls("StatusTimestamp")).alias("status_timestamp"),
         ).where(F.col("status_timestamp").isNotNull())
         within = running_max_before(parsed, "feed_row", "status_timestamp", "_within")
-        # As text: a Python datetime literal would be shifted by the session's time zone.
-        high = F.greatest(F.lit(prior and prior.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("_within"))
+        high = F.greatest(prior, F.col("_within"))
         lag = F.timestamp_diff("SECOND", F.col("status_timestamp"), high)
         late.write(within.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > lateness_seconds), batch_id)
-        marks.write(parsed.agg(F.max("status_timestamp").alias("high_mark")), batch_id)
+        marks.write(parsed.agg(F.greatest(prior, F.max("status_timestamp")).alias("high_mark")), batch_id)
 
     stream = read_feed_stream(spark, status_path, "raw_order_status", max_files_per_trigger, normalize=False)
     _run(stream, handle, f"{out_root}/_checkpoint")

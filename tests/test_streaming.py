@@ -134,10 +134,13 @@ def test_hourly_submissions_and_late_rows(spark, small_dir, parts, tmp_path):
 
 
 def test_batch_output_reads_one_attempt_per_batch(spark, tmp_path):
-    out = BatchOutput(spark, str(tmp_path / "o"), streams.ORDER_IDS)
-    df = spark.createDataFrame([("a",), ("b",)], "order_id string")
+    out = BatchOutput(spark, str(tmp_path / "o"), streams.STORE_IDS)
+    df = spark.createDataFrame([("a",), ("b",)], streams.STORE_IDS)
     out.write(df, 0)
     out.write(df, 0)
     out.write(df.limit(1), 1)
     assert out.read().count() == 3
-    assert out.read(before=1).count() == 2
+    assert out.read_batch(0).count() == 2
+    assert out.read_batch(-1).count() == 0
+    with pytest.raises(FileNotFoundError):
+        out.read_batch(2)
