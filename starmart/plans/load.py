@@ -2,7 +2,7 @@
 
 Tables are checked parents first (dates, stores, members, campaigns,
 items, orders, then preferences, lines and statuses). A row is quarantined
-instead of loaded when its primary key is missing or repeated, when a text
+instead of loaded when its primary key is missing, when a text
 column exceeds its declared limit or an amount is not valid money, or when a
 non-null foreign key matches no loaded parent row; so the children of a
 quarantined row are quarantined too. Each checked table is written to the
@@ -17,7 +17,7 @@ import logging
 import time
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,19 +54,14 @@ def _checked(
     parents: dict[str, DataFrame],
     calendar: Calendar,
     amounts: dict[str, str],
-    check_repeats: bool = False,
 ) -> DataFrame:
     """df with a quarantine reason column: null for rows to load.
 
     The loaders give every table a unique key by construction (first row
-    per key, dense numbering, distinct names), so the repeated-key test,
-    which costs a shuffle, runs only when asked for.
+    per key, dense numbering, distinct names), so no repeats are looked for.
     """
     key = PRIMARY_KEYS[table]
     reasons = [F.when(F.col(key).isNull(), F.lit(f"missing {key}"))]
-    if check_repeats:
-        # A window count per key: only for inputs not unique by construction.
-        reasons.append(F.when(F.count(F.lit(1)).over(Window.partitionBy(key)) > 1, F.lit(f"repeated {key}")))
     for col, limit in TEXT_LIMITS.get(table, {}).items():
         reasons.append(F.when(F.char_length(col) > limit, F.lit(f"too long {col}")))
     for col, text in amounts.items():
@@ -79,8 +74,10 @@ def _checked(
             reasons.append(F.when(F.col(col).isNotNull() & ~calendar.contains(col), F.lit(f"orphan {col}")))
             continue
         flag = f"_has_{col}"
-        keys = parents[parent].select(F.col(pcol).alias(col), F.lit(True).alias(flag))
-        out = out.join(keys, col, "left")
+        keys = parents[parent].select(F.col(pcol).cast("string").alias("_parent"), F.lit(True).alias(flag))
+        # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
+        own = F.coalesce(F.col(col).cast("string"), F.concat(F.lit("without: "), F.col(key).cast("string")))
+        out = out.withColumn("_parent", own).join(keys, "_parent", "left").drop("_parent")
         reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan {col}")))
     out = out.withColumn(REASON, _first(reasons))
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])

@@ -87,6 +87,14 @@ def test_loaded_plus_quarantined_is_the_built_table(spark, loaded):
         assert sum(summary[t]) == wh.table(t).count(), t
 
 
+def test_a_violation_can_stop_the_load(spark, loaded, tmp_path):
+    feeds, _, _ = loaded
+    root = str(tmp_path / "wh")
+    with pytest.raises(ValueError, match="dim_members"):
+        load.build_warehouse(spark, feeds, root, on_violation="fail")
+    assert sinks.latest_complete_run(spark, root) is None
+
+
 def test_rerun_after_stop_publishes_only_complete_runs(spark, tmp_path):
     feeds = _feeds(spark, tmp_path, planted=False)
     root = str(tmp_path / "wh")
