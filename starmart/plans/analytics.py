@@ -166,14 +166,18 @@ def campaign_window_compliance(wh) -> DataFrame:
     camps = wh.dim_campaigns.where(F.col("campaign_id") != "NONE").select(
         "campaign_id", F.col("store_id").alias("_cstore"), "campaign_start_date", "campaign_end_date"
     )
-    j = join_dimension(wh.fact_orders.select("campaign_id", "store_id", "order_date", "total"), camps, "campaign_id")
+    per_day = wh.fact_orders.where(F.col("campaign_id") != "NONE").groupBy("campaign_id", "store_id", "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("total")
+    )
+    j = join_dimension(per_day, camps, "campaign_id")
+    orders_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
     in_window = F.col("order_date").between(F.col("campaign_start_date"), F.col("campaign_end_date"))
     at_store = F.coalesce(F.col("store_id") == F.col("_cstore"), F.lit(False))
     return j.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count_if(in_window).alias("in_window"),
-        F.count_if(at_store).alias("at_campaign_store"),
-        F.count_if(in_window & at_store).alias("compliant"),
+        F.sum("n").alias("orders"),
+        orders_where(in_window).alias("in_window"),
+        orders_where(at_store).alias("at_campaign_store"),
+        orders_where(in_window & at_store).alias("compliant"),
         F.sum("total").cast("decimal(20,2)").alias("revenue"),
     )
 
