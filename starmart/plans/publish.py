@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import reports
+from starmart.session import shared_dir
 from starmart.sources import sinks
 
 STANDARD_REPORTS = {
@@ -20,8 +23,13 @@ def publish_reports(spark: SparkSession, wh, out_root: str) -> DataFrame:
 
     A sorted DataFrame is written as range-partitioned part files in order,
     so reading the parts in name order gives the report's sort order.
+    All four reports read the orders, which are built once and kept in the shared folder.
     Returns one row per report: report_name, report_rows.
     """
+    shared_dir(spark)
+    orders = wh.fact_orders.select("order_id", "member_id", "store_id", "campaign_id", "order_date", "total").checkpoint()
+    wh = copy(wh)
+    wh.fact_orders = orders
     counts = []
     for name, build in STANDARD_REPORTS.items():
         path = f"{out_root.rstrip('/')}/{name}"
