@@ -28,7 +28,8 @@ def word_hashes(text: Column) -> Column:
 def anchors(text: Column) -> Column:
     """Array of struct(at, hash): closed syncmers with the index of their first word.
 
-    A text of fewer than five words, but not none, is one anchor at 0.
+    A text without any, which can happen below eight words, is one anchor at 0.
+    Only a text without words has none.
     """
     last = ANCHOR_WORDS - 1
 
@@ -36,18 +37,21 @@ def anchors(text: Column) -> Column:
         at = [F.get(h, i + j) for j in range(ANCHOR_WORDS)]
         return F.least(at[0], at[last]) <= F.least(*at[1:last])
 
-    return let(
-        word_hashes(text),
-        lambda h: F.when(
+    def found(h: Column) -> Column:
+        return F.when(
             F.size(h) >= ANCHOR_WORDS,
             F.transform(
                 F.filter(F.sequence(F.lit(0), F.size(h) - ANCHOR_WORDS), lambda i: closed(h, i)),
                 lambda i: F.struct(i.alias("at"), F.xxhash64(*[F.get(h, i + j) for j in range(ANCHOR_WORDS)]).alias("hash")),
             ),
         )
-        .when(F.size(h) > 0, F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("hash"))))
-        .otherwise(F.array().cast("array<struct<at:int,hash:bigint>>")),
-    )
+
+    def whole(h: Column) -> Column:
+        return F.when(F.size(h) > 0, F.array(F.struct(F.lit(0).alias("at"), F.xxhash64(h).alias("hash")))).otherwise(
+            F.array().cast("array<struct<at:int,hash:bigint>>")
+        )
+
+    return let(word_hashes(text), lambda h: let(found(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h))))
 
 
 def sketch(text: Column) -> Column:
