@@ -93,21 +93,26 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and of its text with the latter half replaced.
+    """Anchors and sketch of every document, and what it shares with two other texts.
 
-    The replacement is the beginning of the next document by descending doc_id.
+    One is its own text with the latter half replaced by the beginning of the next
+    document by descending doc_id; the other is that next document.
     """
     documents = read(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sketched = documents.withColumn("sketch", syncmers.sketch(F.col("text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.text", F.lit(1), half)
     )
     return (
-        syncmers.with_next(sketched, buckets, ["text", "sketch"])
+        syncmers.with_next(documents, buckets, ["text"])
         .withColumn("edited", edited)
-        .withColumn("edited_sketch", syncmers.sketch(F.col("edited")))
+        .withColumns({
+            "anchors": syncmers.anchors(F.col("text")),
+            "edited_anchors": syncmers.anchors(F.col("edited")),
+            "next_anchors": syncmers.anchors(F.col("next.text")),
+        })
+        .withColumns({f"{of}sketch": syncmers.smallest(F.col(f"{of}anchors")) for of in ("", "edited_", "next_")})
         .select(
             "doc_id",
             F.length("text").cast("bigint").alias("n_chars"),
@@ -115,7 +120,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
             syncmers.fingerprint(F.col("sketch")).alias("fingerprint"),
             syncmers.fingerprint(F.col("edited_sketch")).alias("edited_fingerprint"),
             syncmers.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-            syncmers.likeness(F.col("sketch"), F.col("next.sketch")).alias("near_next"),
+            syncmers.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+            "anchors",
+            syncmers.shared_passages(F.col("anchors"), F.col("edited_anchors")).alias("shared_edited"),
+            syncmers.shared_passages(F.col("anchors"), F.col("next_anchors")).alias("shared_next"),
         )
     )
 

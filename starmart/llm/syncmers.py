@@ -3,8 +3,10 @@
 A text is a row of hashed words. Five consecutive words are an anchor if the
 smallest of their hashes stands first or last. That depends on those five words
 alone, so equal passages have equal anchors wherever they stand, and an edit
-changes only the anchors that it touches. The smallest anchor hashes of a text
-are its sketch, from which the Jaccard likeness of two texts is estimated.
+changes only the anchors that it touches. Anchors of two texts that have equal
+hashes and lie equally far apart show where a passage stands in both. The smallest
+anchor hashes of a text are its sketch, from which the Jaccard likeness of two
+texts is estimated.
 """
 
 from __future__ import annotations
@@ -54,12 +56,97 @@ def anchors(text: Column) -> Column:
     return let(word_hashes(text), lambda h: let(found(h), lambda a: F.when(F.size(a) > 0, a).otherwise(whole(h))))
 
 
-def sketch(text: Column) -> Column:
-    """The 64 smallest anchor hashes of a text, as 32-bit numbers; null counts as empty."""
-    hashes = F.transform(anchors(F.coalesce(text, F.lit(""))), lambda a: F.shiftrightunsigned(a["hash"], 32))
+def _groups(items: Column, key: str) -> Column:
+    """A sorted array of structs cut into arrays of equal `key`."""
+    starts = F.filter(
+        F.transform(items, lambda _, i: i), lambda i: (i == 0) | (F.get(items, i)[key] != F.get(items, i - 1)[key])
+    )
+    return let(
+        starts,
+        lambda s: F.transform(s, lambda i, k: F.slice(items, i + 1, F.coalesce(F.get(s, k + 1), F.size(items)) - i)),
+    )
+
+
+def _bounds(a: Column, b: Column, step: int) -> Column:
+    """Common anchors of two texts whose neighbours (step -1: before, 1: after) are not common at the same distance.
+
+    Each is a number that sorts by place difference, then place, then starts before ends.
+    """
+
+    def listed(own: Column, side: int) -> Column:
+        def beside(x: Column, i: Column) -> Column:
+            other = F.get(own, i + step)
+            return F.when(other.isNull(), F.lit(side).cast("bigint")).otherwise(F.xxhash64(other["hash"], other["at"] - x["at"]))
+
+        return F.transform(
+            own, lambda x, i: F.struct(x["hash"].alias("hash"), F.lit(side).alias("side"), beside(x, i).alias("beside"), x["at"].alias("at"))
+        )
+
+    def number(x: Column, y: Column) -> Column:
+        return F.shiftleft((y["at"] - x["at"]).cast("bigint"), 31) + 2 * x["at"].cast("bigint") + F.lit(int(step > 0))
+
+    def pairs(same: Column) -> Column:
+        # Grouped by neighbour, a long repetition costs no more than the passages that it makes.
+        return let(
+            _groups(F.filter(same, lambda y: y["side"] == 1), "beside"),
+            lambda groups: F.flatten(
+                F.transform(
+                    F.filter(same, lambda x: x["side"] == 0),
+                    lambda x: F.flatten(
+                        F.transform(
+                            F.filter(groups, lambda g: F.get(g, F.lit(0))["beside"] != x["beside"]),
+                            lambda g: F.transform(g, lambda y: number(x, y)),
+                        )
+                    ),
+                )
+            ),
+        )
+
+    def repeated(items: Column) -> Column:
+        hash_at = lambda i: F.get(items, i)["hash"]
+        return F.filter(items, lambda x, i: x["hash"].eqNullSafe(hash_at(i - 1)) | x["hash"].eqNullSafe(hash_at(i + 1)))
+
+    return let(
+        F.sort_array(F.concat(listed(a, 0), listed(b, 1))),
+        lambda items: let(repeated(items), lambda common: F.flatten(F.transform(_groups(common, "hash"), pairs))),
+    )
+
+
+def shared_passages(a: Column, b: Column) -> Column:
+    """Every passage that two texts share, from their anchors: array of struct(at, other_at, last).
+
+    A passage begins at word `at` of the first text and `other_at` of the second; its
+    last anchor begins at word `last` of the first. Each is as long as can be, and one
+    that stands in several places is listed for each pair of them. As no eight words
+    are without an anchor, none of eight words or more is missed.
+    """
+    low = (1 << 31) - 1
+    place = lambda n: F.shiftright(n.bitwiseAND(F.lit(low)), 1).cast("int")
+    # By place difference and place, each start is followed by its own end.
+    return let(
+        F.sort_array(F.concat(_bounds(a, b, -1), _bounds(a, b, 1))),
+        lambda n: F.transform(
+            F.filter(F.transform(n, lambda _, i: i), lambda i: i % 2 == 0),
+            lambda i: F.struct(
+                place(F.get(n, i)).alias("at"),
+                (place(F.get(n, i)) + F.shiftright(F.get(n, i), 31).cast("int")).alias("other_at"),
+                place(F.get(n, i + 1)).alias("last"),
+            ),
+        ),
+    )
+
+
+def smallest(found: Column) -> Column:
+    """The sketch of a text with these anchors: their 64 smallest hashes, as 32-bit numbers."""
+    hashes = F.transform(found, lambda a: F.shiftrightunsigned(a["hash"], 32))
     return F.slice(F.array_sort(F.array_distinct(hashes)), 1, SKETCH_SIZE)
 
 
+def sketch(text: Column) -> Column:
+    """The sketch of a text; null counts as empty."""
+    return smallest(anchors(F.coalesce(text, F.lit(""))))
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two sketches' texts, 0 to 1; two empty sketches are alike."""
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
