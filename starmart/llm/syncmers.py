@@ -67,48 +67,65 @@ def _groups(items: Column, key: str) -> Column:
     )
 
 
-def _bounds(a: Column, b: Column, step: int) -> Column:
-    """Common anchors of two texts whose neighbours (step -1: before, 1: after) are not common at the same distance.
+def _bounds(a: Column, b: Column) -> Column:
+    """Where shared passages start and end: common anchors whose neighbours before or after are not common.
 
     Each is a number that sorts by place difference, then place, then starts before ends.
     """
 
     def listed(own: Column, side: int) -> Column:
         def beside(x: Column, i: Column) -> Column:
-            other = F.get(own, i + step)
+            other = F.get(own, i)
             return F.when(other.isNull(), F.lit(side).cast("bigint")).otherwise(F.xxhash64(other["hash"], other["at"] - x["at"]))
 
         return F.transform(
-            own, lambda x, i: F.struct(x["hash"].alias("hash"), F.lit(side).alias("side"), beside(x, i).alias("beside"), x["at"].alias("at"))
+            own,
+            lambda x, i: F.struct(
+                x["hash"].alias("hash"), F.lit(side).alias("side"), x["at"].alias("at"),
+                beside(x, i - 1).alias("before"), beside(x, i + 1).alias("after"),
+            ),
         )
 
-    def number(x: Column, y: Column) -> Column:
-        return F.shiftleft((y["at"] - x["at"]).cast("bigint"), 31) + 2 * x["at"].cast("bigint") + F.lit(int(step > 0))
+    def number(x: Column, y: Column, end: int) -> Column:
+        return F.shiftleft((y["at"] - x["at"]).cast("bigint"), 31) + 2 * x["at"].cast("bigint") + F.lit(end)
 
-    def pairs(same: Column) -> Column:
+    def pairs(same: Column, key: str, end: int) -> Column:
         # Grouped by neighbour, a long repetition costs no more than the passages that it makes.
+        others = F.transform(F.filter(same, lambda y: y["side"] == 1), lambda y: F.struct(y[key].alias("beside"), y["at"].alias("at")))
         return let(
-            _groups(F.filter(same, lambda y: y["side"] == 1), "beside"),
+            let(F.sort_array(others), lambda o: _groups(o, "beside")),
             lambda groups: F.flatten(
                 F.transform(
                     F.filter(same, lambda x: x["side"] == 0),
                     lambda x: F.flatten(
                         F.transform(
-                            F.filter(groups, lambda g: F.get(g, F.lit(0))["beside"] != x["beside"]),
-                            lambda g: F.transform(g, lambda y: number(x, y)),
+                            F.filter(groups, lambda g: F.get(g, F.lit(0))["beside"] != x[key]),
+                            lambda g: F.transform(g, lambda y: number(x, y, end)),
                         )
                     ),
                 )
             ),
         )
 
-    def repeated(items: Column) -> Column:
-        hash_at = lambda i: F.get(items, i)["hash"]
-        return F.filter(items, lambda x, i: x["hash"].eqNullSafe(hash_at(i - 1)) | x["hash"].eqNullSafe(hash_at(i + 1)))
+    def bounding(items: Column) -> Column:
+        """Without anchors that stand alone, and pairs in the midst of a passage: nearly all."""
+
+        def with_next(x: Column, i: Column, step: int) -> Column:
+            same = lambda j: F.get(items, j)["hash"].eqNullSafe(x["hash"])
+            y = F.get(items, i + step)
+            more = same(i + 2 * step) | same(i - step)
+            return same(i + step) & (more | (y["before"] != x["before"]) | (y["after"] != x["after"]))
+
+        return F.filter(items, lambda x, i: with_next(x, i, -1) | with_next(x, i, 1))
 
     return let(
         F.sort_array(F.concat(listed(a, 0), listed(b, 1))),
-        lambda items: let(repeated(items), lambda common: F.flatten(F.transform(_groups(common, "hash"), pairs))),
+        lambda items: let(
+            bounding(items),
+            lambda common: F.flatten(
+                F.transform(_groups(common, "hash"), lambda same: F.concat(pairs(same, "before", 0), pairs(same, "after", 1)))
+            ),
+        ),
     )
 
 
@@ -124,7 +141,7 @@ def shared_passages(a: Column, b: Column) -> Column:
     place = lambda n: F.shiftright(n.bitwiseAND(F.lit(low)), 1).cast("int")
     # By place difference and place, each start is followed by its own end.
     return let(
-        F.sort_array(F.concat(_bounds(a, b, -1), _bounds(a, b, 1))),
+        F.sort_array(_bounds(a, b)),
         lambda n: F.transform(
             F.filter(F.transform(n, lambda _, i: i), lambda i: i % 2 == 0),
             lambda i: F.struct(
