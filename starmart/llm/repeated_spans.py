@@ -95,10 +95,10 @@ def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     to.append(values)
         doc_id, place, count = (_join(x) for x in found[:3])
         gram, around = (_join(x, np.uint64) for x in found[3:])
-        order = np.lexsort((place, doc_id, around))
+        order = np.lexsort((place, doc_id, gram, around))
         doc_id, place, count, gram, around = (x[order] for x in (doc_id, place, count, gram, around))
         first = np.ones(len(order), dtype=bool)
-        first[1:] = around[1:] != around[:-1]
+        first[1:] = (around[1:] != around[:-1]) | (gram[1:] != gram[:-1])
         head = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0)) if len(order) else order
         again = (doc_id != doc_id[head]) | (place != place[head])
         spread = mix(place.view(np.uint64) ^ mix(doc_id.view(np.uint64))) >> np.uint64(48)
