@@ -30,8 +30,7 @@ def _share(nodes: DataFrame, parent: list[str], name: str) -> DataFrame:
     order = group.orderBy(F.col("cap") / F.col("weight"), name)
     upto, onward = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing)
     return (
-        nodes.where("weight > 0")
-        .withColumn("before", F.sum("cap").over(upto) - F.col("cap"))
+        nodes.withColumn("before", F.sum("cap").over(upto) - F.col("cap"))
         .withColumn("open", F.sum("weight").over(onward))
         .withColumn("level", (F.col("budget") - F.col("before")) / F.col("open"))
         .withColumn("full", F.col("level") * F.col("weight") >= F.col("cap"))
@@ -46,17 +45,22 @@ def leaf_budgets(
     supply: DataFrame, levels: list[str], weights: Mapping[str, Mapping[str, float]], total: float | None, epochs: int
 ) -> DataFrame:
     """Tokens for every leaf of `supply` (levels, tokens); see `mix`."""
+
+    def weight(level: str):
+        if not (own := weights.get(level, {})):
+            return F.lit(1.0)
+        table = F.create_map(*[F.lit(x) for x in chain(*((str(k), float(v)) for k, v in own.items()))])
+        return F.coalesce(table[F.coalesce(F.col(level).cast("string"), F.lit(""))], F.lit(1.0))
+
     leaves = supply.withColumn("cap", F.col("tokens").cast("double") * epochs)
+    # What is excluded below a parent can't supply it.
+    for level in levels:
+        leaves = leaves.where(weight(level) > 0)
     budgets = None
     for depth, level in enumerate(levels):
         parent = levels[:depth]
         nodes = leaves.groupBy(*levels[: depth + 1]).agg(F.sum("cap").alias("cap"))
-        own = weights.get(level, {})
-        weight = F.lit(1.0)
-        if own:
-            table = F.create_map(*[F.lit(x) for x in chain(*((str(k), float(v)) for k, v in own.items()))])
-            weight = F.coalesce(table[F.coalesce(F.col(level).cast("string"), F.lit(""))], weight)
-        nodes = nodes.withColumn("weight", weight)
+        nodes = nodes.withColumn("weight", weight(level))
         if budgets is None:
             if total is None:
                 total = supply.agg(F.sum("tokens")).first()[0] or 0
