@@ -88,12 +88,18 @@ def _as_matrix(signatures) -> np.ndarray:
 
 
 def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each row's next path: its token at the coordinate that its path draws."""
+    """Each row's next path: its token at the coordinate that its path draws from those not in `used`, a bit for each."""
     for rows in batches:
         tokens = _as_matrix(rows["signature"]).astype(np.uint64)
         draw = mix(rows["path"].to_numpy(dtype=np.int64).view(np.uint64))
-        token = tokens[np.arange(len(rows)), (draw % np.uint64(COORDINATES)).astype(np.int64)]
-        yield rows.assign(path=mix(draw + token).view(np.int64), before=rows["n"])[["path", "node", "signature", "before"]]
+        used = rows["used"].to_numpy(dtype=np.int64).view(np.uint64)
+        fresh = np.cumsum((used[:, None] >> np.arange(COORDINATES, dtype=np.uint64)) & np.uint64(1) == 0, axis=1)
+        chosen = (fresh > (draw % fresh[:, -1].astype(np.uint64)).astype(np.int64)[:, None]).argmax(1)
+        token = tokens[np.arange(len(rows)), chosen]
+        used = used | np.uint64(1) << chosen.astype(np.uint64)
+        yield rows.assign(path=mix(draw + token).view(np.int64), used=used.view(np.int64), before=rows["n"])[
+            ["path", "used", "node", "signature", "before"]
+        ]
 
 
 def _smallest_linked(alike: np.ndarray) -> np.ndarray:
@@ -140,16 +146,18 @@ def _bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"u": join(u), "v": join(v)})
 
 
-def candidate_links(nodes: DataFrame) -> DataFrame:
-    """(u, v) that connect all nodes (node, signature, paths) which may be similar.
+def candidate_links(nodes: DataFrame, choices: list[tuple[int, int]]) -> DataFrame:
+    """(u, v) that connect all nodes (node, signature, paths by `choices`) which may be similar.
 
     Buckets of more than BUCKET nodes are split again, on one token each time. One
-    that a split leaves nearly whole holds nodes that are nearly equal: it is linked
+    that a split on another coordinate leaves nearly whole holds nodes that are nearly equal: it is linked
     as it is, and the exact comparison decides.
     """
     size = F.count("*").over(Window.partitionBy("path"))
+    split_on = F.array(*[F.shiftleft(F.lit(1).cast("bigint"), j) for _, j in choices])
     level = (
-        nodes.select("node", F.explode("paths").alias("path"))
+        nodes.select("node", F.posexplode("paths").alias("choice", "path"))
+        .select("node", "path", F.get(split_on, F.col("choice")).alias("used"))
         .withColumn("n", size)
         .where("n > 1")
         .join(nodes.select("node", "signature"), "node")
@@ -171,8 +179,8 @@ def candidate_links(nodes: DataFrame) -> DataFrame:
         links.append(whole.join(head, "path").select(F.col("node").alias("u"), "v"))
         level = (
             large.where(~dense)
-            .select("path", "node", "signature", "n")
-            .mapInPandas(_split, "path bigint, node bigint, signature binary, before bigint")
+            .select("path", "used", "node", "signature", "n")
+            .mapInPandas(_split, "path bigint, used bigint, node bigint, signature binary, before bigint")
             .withColumn("n", size)
             .where("n > 1")
         )
@@ -221,7 +229,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
     shared_dir(documents.sparkSession)
     # A run brings a pair at the threshold into one bucket with a chance of 1 - 1/e, or 0.4 after two more splits.
     runs = math.ceil(math.log(1 - recall) / math.log(1 - 0.4))
-    sign = _signer(_first_choices(similarity, runs))
+    choices = _first_choices(similarity, runs)
+    sign = _signer(choices)
     signed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), sign("text").alias("s")).select(
         "doc_id", "text_hash", "s.*"
     ).checkpoint()
@@ -237,7 +246,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, recall: float
         )
         .checkpoint()
     )
-    groups = components(candidate_links(nodes))
+    groups = components(candidate_links(nodes, choices))
 
     # Number each group's nodes into blocks, and bring every pair of blocks together once.
     member = Window.partitionBy("root").orderBy("node")
