@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import (
     decontamination,
+    divergence,
     jaccard_join,
     language_id,
     mixing,
@@ -17,6 +18,7 @@ from starmart.llm import (
     syncmers,
     token_counts,
     toxicity,
+    whitening,
 )
 from starmart.llm.samples import held_out, labelled_sample
 
@@ -158,3 +160,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document after removal of passages that occur earlier in the corpus."""
     return repeated_spans.without_repeats(read(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from that of the other sources of its language."""
+    return divergence.source_divergence(read(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    found = whitening.whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
