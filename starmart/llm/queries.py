@@ -12,6 +12,7 @@ from starmart.llm import (
     divergence,
     jaccard_join,
     language_id,
+    main_text,
     mixing,
     repeated_spans,
     secret_scan,
@@ -171,3 +172,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The leading whitened components of every embedding."""
     found = whitening.whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"))
     return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.char_length("text").cast("bigint"))

@@ -20,6 +20,7 @@ from starmart.session import shared_dir
 COMPONENTS = 16
 GRID = 64
 OFFSET = 1_000_000
+ADDING_TASKS = 8
 
 
 def grid_vector(vector: Column) -> Column:
@@ -33,23 +34,29 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> np.ndarray:
-    """part(rows) summed over all rows of column x: each task adds its own, Spark adds those."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                found = np.atleast_2d(part(_matrix(batch.column(0))))
-                total = found if total is None else total + found
-        if total is not None:
-            i, j = np.indices(total.shape)
-            yield pa.RecordBatch.from_arrays([pa.array(i.ravel()), pa.array(j.ravel()), pa.array(total.ravel())], ["i", "j", "v"])
-
-    sums = vectors.select("x").mapInArrow(add, f"i bigint, j bigint, v {kind}").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
-    out = np.zeros((max(r["i"] for r in sums) + 1, max(r["j"] for r in sums) + 1), dtype="int64" if kind == "bigint" else "float64")
-    for r in sums:
-        out[r["i"], r["j"]] = r["v"]
-    return out
+    """part(rows) summed over all rows of column x.
+
+    Each task packs its own sum into one row, a few tasks add those, and the driver the rest.
+    """
+
+    def adder(read: Callable[[pa.RecordBatch], np.ndarray]):
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if len(batch):
+                    found = read(batch)
+                    total = found if total is None else total + found
+            if total is not None:
+                packed = pa.ListArray.from_arrays(pa.array([0, total.size], pa.int32()), pa.array(total.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array([len(total)], pa.int32()), packed], ["height", "v"])
+
+        return add
+
+    unpack = lambda batch: _matrix(batch.column(1)).sum(axis=0).reshape(batch.column(0)[0].as_py(), -1)
+    schema = f"height int, v array<{kind}>"
+    sums = vectors.select("x").mapInArrow(adder(lambda batch: np.atleast_2d(part(_matrix(batch.column(0))))), schema)
+    rows = sums.repartition(ADDING_TASKS).mapInArrow(adder(unpack), schema).collect()
+    return sum(np.array(r["v"]).reshape(r["height"], -1) for r in rows)
 
 
 def _covariance(vectors: DataFrame, n: int, project: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
