@@ -120,51 +120,76 @@ def _is_candidate(rule: Rule, postings: Column, text: Column) -> Column:
     return reduce(Column.__and__, [reduce(Column.__or__, map(has, clause)) for clause in clauses])
 
 
-def _spans(rule: Rule, text: Column) -> Column:
-    """Spans of the rule's matches that count: start, end (exclusive, in code points), kind.
+def _matches(rule: Rule, text: Column) -> Column:
+    """The rule's matches in order: array of n, size and gap.
 
-    The matches and the pieces between them alternate, so running sums of their
-    lengths are the positions.
+    Those are the lengths of the match, of the group that counts, and of the text
+    between the match and the one before it.
     """
     pattern = F.lit(rule.pattern)
+    lengths = lambda parts: F.transform(parts, F.length)
     parts = F.arrays_zip(
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("found"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(0))).alias("n"),
+        lengths(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("size"),
+        lengths(F.split(text, rule.pattern, -1)).alias("gap"),
     )
-    kind = F.lit(RULES.index(rule)) if rule in RULES else F.lit(len(RULES))
-    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"), kind.alias("rank"), F.lit(rule.kind).alias("kind"))
-    none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string>>")
-    walk = F.aggregate(
-        F.filter(parts, lambda p: p["found"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, p: let(
-            acc["at"] + p["gap"],
-            lambda start: F.struct(
-                (start + F.length(p["found"])).alias("at"),
-                F.when(
-                    F.length(p["value"]) >= rule.least, F.concat(acc["spans"], F.array(span(start, start + F.length(p["found"]))))
-                ).otherwise(acc["spans"]).alias("spans"),
-            ),
-        ),
-        lambda acc: acc["spans"],
+    return F.filter(parts, lambda p: p["n"].isNotNull())
+
+
+def _ends(lengths: Column, start: Column) -> Column:
+    """Running sums of n and gap after `start`, which comes first."""
+    return F.aggregate(
+        lengths, F.array(start), lambda sums, p: F.concat(sums, F.array(F.element_at(sums, -1) + p["n"] + p["gap"]))
     )
-    return walk
 
 
-def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """`documents` with a column `secrets`: array of start, end, rank, kind, by start and rule order.
+def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, into: str = "secrets") -> DataFrame:
+    """`documents` with a column `into`: array of start, end, rank, kind, by start and rule order.
 
     Positions count code points of `text`; matches of one rule never overlap.
-    Null and empty texts have none. An existing column `secrets` is replaced.
+    Null and empty texts have none. An existing column of that name is replaced.
     """
+    own = [c for c in documents.columns if c != into]
     needed = sorted({t for r in rules for clause in trigram_query(r.pattern) for s in clause for t in s})
     text = F.coalesce(F.col("text"), F.lit(""))
+    column = lambda name, i: f"_secret_{name}_{i}"
+    each = lambda name, make: {column(name, i): make(i) for i in range(len(rules))}
+
+    # Positions are running sums of lengths. They are made in slices of about the root of the
+    # number of matches: appending to an array copies it, so one walk would take quadratic time.
+    def slices(i: int) -> Column:
+        found = F.col(column("matches", i))
+        width = (F.floor(F.sqrt(F.size(found))) + 1).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), width), lambda at: F.slice(found, at, width))
+
+    def offsets(i: int) -> Column:
+        total = lambda one: F.aggregate(one, F.lit(0), lambda a, p: a + p["n"] + p["gap"])
+        return _ends(F.transform(column("slices", i), lambda one: F.struct(total(one).alias("n"), F.lit(0).alias("gap"))), F.lit(0))
+
+    def spans(i: int) -> Column:
+        rule = rules[i]
+        rank = RULES.index(rule) if rule in RULES else len(RULES)
+        ends = lambda one, k: F.slice(_ends(one, F.get(F.col(column("offsets", i)), k)), 2, F.greatest(F.size(one), F.lit(1)))
+        placed = F.flatten(
+            F.transform(
+                column("slices", i),
+                lambda one, k: F.zip_with(one, ends(one, k), lambda p, end: F.struct(p["n"].alias("n"), p["size"].alias("size"), end.alias("end"))),
+            )
+        )
+        return F.transform(
+            F.filter(placed, lambda p: p["size"] >= rule.least),
+            lambda p: F.struct(
+                (p["end"] - p["n"]).alias("start"), p["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind")
+            ),
+        )
+
     none = F.array().cast("array<struct<start:int,end:int,rank:int,kind:string>>")
-    found = let(
-        trigram_postings(text, needed),
-        lambda postings: F.concat(
-            *[F.when(_is_candidate(r, postings, text), _spans(r, text)).otherwise(none) for r in rules]
-        ),
+    postings = F.col("_secret_postings")
+    return (
+        documents.select(*own, trigram_postings(text, needed).alias("_secret_postings"))
+        .withColumns(each("matches", lambda i: F.when(_is_candidate(rules[i], postings, text), _matches(rules[i], text))))
+        .withColumns(each("slices", slices))
+        .withColumns(each("offsets", offsets))
+        .withColumns(each("spans", spans))
+        .select(*own, F.array_sort(F.concat(*[F.coalesce(F.col(column("spans", i)), none) for i in range(len(rules))])).alias(into))
     )
-    return documents.withColumn("secrets", F.array_sort(found))

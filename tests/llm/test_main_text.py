@@ -68,7 +68,7 @@ def test_lines_shared_with_neighbours_go(spark):
         (22, None, None),
         (23, "no host", "<p>Site"),
         (24, "https://a.example/n/7", ""),
-        (25, "https://a.example/n/6a", "<div>Site</div><article><p>Site</p><p>Own</p></article>"),
+        (25, "https://c.example/n/6a", "<div>Site</div><article><p>Site</p><p>Own</p></article>"),
     ]
     found = _texts(spark, site + others)
     for i in range(1, 9):
