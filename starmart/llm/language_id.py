@@ -20,7 +20,7 @@ from starmart.llm.hashing import text_slices
 BUCKET_BITS = 17
 DIMENSIONS = 16
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
 # Letters of ASCII in lower case, bytes beyond ASCII as they are, all else a space.
 _FOLD = np.full(256, ord(" "), dtype=np.uint8)
 _FOLD[128:] = np.arange(128, 256)
@@ -28,6 +28,11 @@ _FOLD[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _FOLD[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions, superscripts and number signs are none."""
+    return any(m[0].isalpha() for m in _LETTER_OR_NUMERAL.finditer(text))
+
+
 def _pieces(data: np.ndarray, offsets: np.ndarray):
     """For each piece length: bucket of every piece within one text, and the texts' offsets into them."""
     x = _FOLD[data].astype(np.uint32)
@@ -139,7 +144,7 @@ def language(model: LanguageModel):
     def run(column: pa.Array) -> pa.Array:
         names, scores, accepted = [], [], []
         for first, end, data, offsets in text_slices(column):
-            lettered = np.array([t is not None and _LETTER.search(t) is not None for t in column[first:end].to_pylist()])
+            lettered = np.array([t is not None and _has_letter(t) for t in column[first:end].to_pylist()])
             if model.languages:
                 p = model.probabilities(model.logits(data, offsets))
                 best, score = p.argmax(1), np.where(lettered, p.max(1), 0.0)
