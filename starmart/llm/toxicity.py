@@ -137,9 +137,8 @@ def fit(sample: list[tuple[str, str]], toxic_bytes: int = 8192, ordinary_bytes:
         if any(w[i : i + GRAM] in apart for i in range(len(w) - GRAM + 1))
     ]
     plain = [w for text in ordinary[:cut_o] for w in map(_framed, sorted(set(windows(text))))]
-    half = plain[::2][:200_000], plain[1::2][:200_000]
-    shared = _dictionary(half[0], ordinary_bytes)
-    model = ToxicityModel(_dictionary(marked, toxic_bytes) + shared, _dictionary(half[1], toxic_bytes) + shared)
+    shared = _dictionary(plain[::2], ordinary_bytes)
+    model = ToxicityModel(_dictionary(marked, toxic_bytes) + shared, _dictionary(plain[1::2], toxic_bytes) + shared)
 
     count = model.cell_counter()
     cells = np.array([count(t) for t in toxic[cut_t:] + ordinary[cut_o:]])
