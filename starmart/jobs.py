@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import affinity, analytics, estimates, load, models, publish, quality, reports
+from starmart.plans import affinity, analytics, estimates, history, load, models, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources import sinks
@@ -74,6 +74,18 @@ def build_fact_order_status(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _write(spark, feed_dir, "fact_order_status")
 
 
+def build_member_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of each member's record, stored as the current member history."""
+    found = history.member_history(Feeds.from_parquet(spark, feed_dir).members)
+    return sinks.replace(found, job_dir(spark, "member_history", feed_dir))
+
+
+def apply_order_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The order table with each order's latest valid delivery, stored in place of the current one."""
+    found = history.corrected_orders(Feeds.from_parquet(spark, feed_dir).orders)
+    return sinks.replace(found, job_dir(spark, "corrected_orders", feed_dir))
+
+
 # Standard reports ----------------------------------------------------------
 
 def revenue_by_store_campaign(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -158,6 +170,11 @@ def load_row_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return quality.load_row_counts(Feeds.from_parquet(spark, feed_dir))
 
 
+def recover_orphan_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Orphan keys that differ from a parent's key only in letter case or outer white space."""
+    return quality.recover_orphan_keys(_wh(spark, feed_dir))
+
+
 def item_name_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Item names that differ only in case or white space, and so load as separate items."""
     return quality.item_name_variants(Feeds.from_parquet(spark, feed_dir))
@@ -200,6 +217,11 @@ def campaign_window_compliance(spark: SparkSession, feed_dir: str) -> DataFrame:
     return analytics.campaign_window_compliance(_wh(spark, feed_dir))
 
 
+def campaign_uplift_by_store(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Revenue per order inside and outside each campaign's dates, at the campaign's store."""
+    return analytics.campaign_uplift_by_store(_wh(spark, feed_dir))
+
+
 def membership_tier_monthly_revenue(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Revenue, orders and ordering members per tier and calendar month."""
     return analytics.membership_tier_monthly_revenue(_wh(spark, feed_dir))

@@ -182,6 +182,47 @@ def campaign_window_compliance(wh) -> DataFrame:
     )
 
 
+def campaign_uplift_by_store(wh) -> DataFrame:
+    """Revenue per order inside and outside each campaign's dates, over all orders of its store.
+
+    Orders are totalled per store and day first. A campaign reads running sums of those
+    at two points, before its first day and after its last, so overlapping campaigns
+    don't read any order again. A campaign that ends before it starts has no days.
+    """
+    days = wh.fact_orders.groupBy("store_id", "order_date").agg(F.count("*").alias("orders"), F.sum("total").alias("revenue"))
+    days = days.select("store_id", F.col("order_date").alias("day"), F.lit(1).alias("place"), "orders", "revenue")
+    campaigns = wh.dim_campaigns.where((F.col("campaign_id") != "NONE") & F.col("store_id").isNotNull())
+    first, last = F.col("campaign_start_date"), F.col("campaign_end_date")
+    point = lambda day, place, sign: F.struct(day.alias("day"), F.lit(place).alias("place"), F.lit(sign).alias("sign"))
+    points = campaigns.select(
+        "campaign_id", "store_id", F.explode(F.array(point(first, 0, -1), point(F.greatest(last, F.date_sub(first, 1)), 2, 1))).alias("p")
+    ).select("campaign_id", "store_id", "p.*")
+
+    of_store = Window.partitionBy("store_id")
+    so_far = of_store.orderBy("day", "place").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {"orders": F.sum("orders"), "revenue": F.sum("revenue"), "priced": F.count("revenue")}
+    read = (
+        days.unionByName(points, allowMissingColumns=True)
+        .withColumns({f"{at}_{c}": s.over(w) for c, s in sums.items() for at, w in (("all", of_store), ("now", so_far))})
+        .where(F.col("campaign_id").isNotNull() & (F.col("all_orders") > 0))
+    )
+    zero = F.lit(0).cast("decimal(30,2)")
+    inside = {c: F.sum(F.col("sign") * F.coalesce(F.col(f"now_{c}"), zero)).alias(f"inside_{c}") for c in sums}
+    found = read.groupBy("campaign_id", "store_id").agg(*inside.values(), *[F.max(f"all_{c}").alias(f"all_{c}") for c in sums])
+    outside = lambda c: F.coalesce(F.col(f"all_{c}"), zero) - F.col(f"inside_{c}")
+    average = lambda revenue, orders, priced: F.when(priced > 0, revenue.cast("double") / orders.cast("double"))
+    return found.select(
+        "campaign_id",
+        "store_id",
+        F.col("inside_orders").cast("bigint").alias("inside_orders"),
+        outside("orders").cast("bigint").alias("outside_orders"),
+        average(*[F.col(f"inside_{c}") for c in ("revenue", "orders", "priced")]).alias("inside_revenue_per_order"),
+        average(*[outside(c) for c in ("revenue", "orders", "priced")]).alias("outside_revenue_per_order"),
+    ).withColumn(
+        "uplift", F.col("inside_revenue_per_order") / F.nullif(F.col("outside_revenue_per_order"), F.lit(0.0))
+    )
+
+
 def monthly_revenue_by_store(wh) -> DataFrame:
     """Gross revenue and order count per store and calendar month."""
     o = wh.fact_orders.where(wh.calendar.contains("order_date"))

@@ -103,9 +103,9 @@ def build_dim_stores(orders: DataFrame, loaded_at: Column) -> DataFrame:
     return stores.select("store_id", "store_name", *_audit(loaded_at))
 
 
-def stage_dim_members(members: DataFrame) -> DataFrame:
-    """First valid row per member Id with its feed_row (unique per member)."""
-    valid = members.where(valid_row("raw_members")).select(
+def stage_rows_dim_members(members: DataFrame) -> DataFrame:
+    """Every valid member row with parsed columns and feed_row, before first-row-wins."""
+    return members.where(valid_row("raw_members")).select(
         "feed_row",
         F.col("Id").alias("member_id"),
         F.col("Name").alias("member_name"),
@@ -113,7 +113,11 @@ def stage_dim_members(members: DataFrame) -> DataFrame:
         parse_date("JoinDate").alias("join_date"),
         parse_date("ExpirationDate").alias("expiration_date"),
     )
-    return first_per_key(valid, ["member_id"], "feed_row")
+
+
+def stage_dim_members(members: DataFrame) -> DataFrame:
+    """First valid row per member Id with its feed_row (unique per member)."""
+    return first_per_key(stage_rows_dim_members(members), ["member_id"], "feed_row")
 
 
 def build_dim_members(members: DataFrame, loaded_at: Column) -> DataFrame:

@@ -159,22 +159,26 @@ def _key_text(table: str, df: DataFrame) -> Column:
 
 
 def _fk_sources(wh) -> dict[str, DataFrame]:
-    """Child tables as needed for reference checks; lines need item ids but not their numbering."""
-    items = wh.dim_items.select("item_name", "item_id")
-    lines = loaders.kept_lines(wh.feeds.order_items).join(items, "item_name").select("order_id", "item_id")
+    """Child tables with their reference columns. Lines lack item_id: they name items that their own feed defines."""
     return {
         "dim_member_preferences": wh.feeds.preferences.where(loaders.valid_row("raw_preferences")).select(
             F.col("MemberID").alias("member_id")
         ),
         "dim_campaigns": wh.dim_campaigns,
         "fact_orders": wh.fact_orders,
-        "fact_order_items": lines,
+        "fact_order_items": wh.lines,
         "fact_order_status": wh.statuses,
     }
 
 
-def check_foreign_keys(wh) -> DataFrame:
-    """Orphan values on the nine foreign keys, with the number of child rows holding each.
+def _parent_keys(wh) -> DataFrame:
+    """(parent, v): the keys of every table that others refer to, but for the calendar."""
+    parents = {p: k for _, _, p, k in FOREIGN_KEYS if p not in ("dim_dates", "dim_items")}
+    return _union([wh.table(p).select(F.lit(p).alias("parent"), F.col(k).cast("string").alias("v")) for p, k in parents.items()])
+
+
+def orphan_values(wh) -> DataFrame:
+    """(child, parent, orphan_value, child_rows): references that match no parent, and how many rows hold each.
 
     Each child table is read once: its reference columns are stacked into
     (child, parent, value) rows and counted, so the check sees one row per
@@ -192,16 +196,38 @@ def check_foreign_keys(wh) -> DataFrame:
                 (iso_date_text(col) if parent == "dim_dates" else F.col(col).cast("string")).alias("v"),
             )
             for c, col, parent, _ in FOREIGN_KEYS
-            if c == child
+            if c == child and parent != "dim_items"
         ]
         stacked = df.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*").where(F.col("v").isNotNull())
         counted.append(stacked.groupBy("child", "parent", "v").agg(F.count(F.lit(1)).alias("child_rows")))
     values = _union(counted)
-    parents = {p: k for _, _, p, k in FOREIGN_KEYS if p != "dim_dates"}
-    keys = _union([wh.table(p).select(F.lit(p).alias("parent"), F.col(k).cast("string").alias("v")) for p, k in parents.items()])
-    orphans = values.where(F.col("parent") != "dim_dates").join(keys, ["parent", "v"], "left_anti")
+    orphans = values.where(F.col("parent") != "dim_dates").join(_parent_keys(wh), ["parent", "v"], "left_anti")
     dates = values.where((F.col("parent") == "dim_dates") & ~wh.calendar.contains(F.col("v").cast("date")))
-    return orphans.unionByName(dates).select("child", F.col("v").alias("orphan_value"), "child_rows")
+    return orphans.unionByName(dates).select("child", "parent", F.col("v").alias("orphan_value"), "child_rows")
+
+
+def check_foreign_keys(wh) -> DataFrame:
+    """Orphan values on the nine foreign keys, with the number of child rows holding each."""
+    return orphan_values(wh).drop("parent")
+
+
+def tidy_key(key: Column) -> Column:
+    """A key without outer white space and in lower case; null if nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(key, r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
+def recover_orphan_keys(wh) -> DataFrame:
+    """Orphan text keys that equal a parent's key but for letter case or outer white space.
+
+    `parent_key` is that key if there is just one, else null; `candidates` counts them.
+    """
+    orphans = orphan_values(wh).where(F.col("parent") != "dim_dates").withColumn("tidy", tidy_key(F.col("orphan_value")))
+    alike = _parent_keys(wh).groupBy("parent", tidy_key(F.col("v")).alias("tidy")).agg(
+        F.count("*").alias("candidates"), F.min("v").alias("only")
+    )
+    return orphans.join(alike, ["parent", "tidy"]).select(
+        "child", "orphan_value", "child_rows", "candidates", F.when(F.col("candidates") == 1, F.col("only")).alias("parent_key")
+    )
 
 
 def domain_violations(table: str, df: DataFrame, amount_texts: dict[str, str] | None = None) -> DataFrame:

@@ -522,3 +522,55 @@ SELECT a.i AS item_a, b.i AS item_b, count(*) AS orders_both, any_value(sa.n) AS
 FROM l a JOIN l b ON a.o = b.o AND a.i < b.i JOIN s sa ON sa.i = a.i JOIN s sb ON sb.i = b.i
 GROUP BY a.i, b.i
 """
+
+BUILD_MEMBER_HISTORY_SQL = _q("""
+, rows_in_order AS (
+  SELECT *, row_number() OVER w AS n,
+         (member_name, membership_type, join_date, expiration_date) IS DISTINCT FROM
+         lag((member_name, membership_type, join_date, expiration_date)) OVER w AS changed
+  FROM members_valid WHERE member_id IS NOT NULL AND join_date IS NOT NULL AND expiration_date IS NOT NULL
+  WINDOW w AS (PARTITION BY member_id ORDER BY feed_row))
+SELECT member_id, row_number() OVER w AS version, member_name, membership_type, join_date, expiration_date,
+       feed_row AS from_feed_row, lead(feed_row) OVER w AS to_feed_row
+FROM rows_in_order WHERE n = 1 OR changed WINDOW w AS (PARTITION BY member_id ORDER BY feed_row)
+""".replace("\n, rows", ", rows", 1))
+
+APPLY_ORDER_CORRECTIONS_SQL = _q(f"""
+, numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY feed_row DESC) AS back, count(*) OVER (PARTITION BY order_id) AS deliveries
+  FROM orders_valid WHERE order_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT n.order_id, n.member_id, n.store_id, n.campaign_id, n.order_date, {sql_money('n.subtotal_text')} AS subtotal,
+       {sql_money('n.total_text')} AS total, o.total AS first_total, n.deliveries
+FROM numbered n JOIN fact_orders o USING (order_id) WHERE back = 1
+""".replace("\n, numbered", ", numbered", 1))
+
+CAMPAIGN_UPLIFT_BY_STORE_SQL = _q("""
+, sides AS (
+  SELECT c.campaign_id, c.store_id, count(*) FILTER (WHERE i) AS inside_orders, count(*) FILTER (WHERE NOT i) AS outside_orders,
+         CAST(sum(total) FILTER (WHERE i) AS DOUBLE) AS inside_sum, CAST(sum(total) FILTER (WHERE NOT i) AS DOUBLE) AS outside_sum
+  FROM (SELECT c.campaign_id, c.store_id, o.total, o.order_date BETWEEN c.campaign_start_date AND c.campaign_end_date AS i
+        FROM dim_campaigns c JOIN fact_orders o ON o.store_id = c.store_id WHERE c.campaign_id <> 'NONE') c
+  GROUP BY ALL)
+SELECT campaign_id, store_id, inside_orders, outside_orders, inside_sum / inside_orders AS inside_revenue_per_order,
+       outside_sum / outside_orders AS outside_revenue_per_order,
+       (inside_sum / inside_orders) / nullif(outside_sum / outside_orders, 0) AS uplift
+FROM sides
+""".replace("\n, sides", ", sides", 1))
+
+_SPACES = "[\\x{9}-\\x{D}\\x{20}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+
+def _tidy(c: str) -> str:
+    return f"nullif(lower(regexp_replace({c}, '^{_SPACES}|{_SPACES}$', '', 'g')), '')"
+
+
+RECOVER_ORPHAN_KEYS_SQL = f"""
+WITH orphans AS (SELECT * FROM ({CHECK_FOREIGN_KEYS_SQL}) WHERE child NOT IN ('fact_orders.order_date', 'fact_order_items.item_id')),
+{WAREHOUSE_CTES.strip()},
+parents AS (
+  SELECT 'member_id' AS name, member_id AS key FROM dim_members UNION ALL SELECT 'store_id', store_id FROM dim_stores
+  UNION ALL SELECT 'campaign_id', campaign_id FROM dim_campaigns UNION ALL SELECT 'order_id', order_id FROM fact_orders)
+SELECT child, orphan_value, child_rows, count(*) AS candidates, CASE WHEN count(*) = 1 THEN min(key) END AS parent_key
+FROM orphans JOIN parents ON split_part(child, '.', 2) = name AND {_tidy('orphan_value')} = {_tidy('key')}
+GROUP BY ALL
+"""
