@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import affinity, analytics, estimates, history, load, models, publish, quality, reports
+from starmart.plans import affinity, analytics, estimates, faults, history, load, models, publish, quality, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources import sinks
@@ -342,6 +342,16 @@ def build_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load.build_warehouse(spark, Feeds.from_parquet(spark, feed_dir), root)
 
 
+def load_warehouse_or_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load all nine tables, or report the violations per table and leave the last run as it is."""
+    return load.load_or_stop(spark, Feeds.from_parquet(spark, feed_dir), job_dir(spark, "strict_warehouse", feed_dir))
+
+
+def quarantine_root_causes(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The faults behind all quarantined rows, with the rows that each blocks."""
+    return faults.quarantine_root_causes(_wh(spark, feed_dir))
+
+
 def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the four standard reports under the session's shared folder."""
     return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports", feed_dir))

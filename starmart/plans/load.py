@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.money import money_valid
-from starmart.plans import loaders
+from starmart.plans import faults, loaders
 from starmart.plans.calendar import DEFAULT_CALENDAR, Calendar
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES, TEXT_LIMITS
@@ -147,6 +147,27 @@ def build_warehouse(
     return sinks.read_manifest(spark, root, run_id)
 
 
+def load_or_stop(spark: SparkSession, feeds: Feeds, root: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Load all nine tables, or none if any row breaks a reference or column rule.
+
+    All tables are checked before any is written. After a violation the last run stays
+    current and rows_loaded is 0 throughout. Returns one row per table: table_name,
+    rows_checked, bad_references, bad_domains, rows_loaded.
+    """
+    checked = [r.asDict() for r in faults.table_violations(Warehouse(feeds, calendar)).collect()]
+    bad = [r["table_name"] for r in checked if r["bad_references"] or r["bad_domains"]]
+    loaded = {}
+    if bad:
+        log.warning("nothing is loaded: rows of %s break a rule", ", ".join(bad))
+    else:
+        run = build_warehouse(spark, feeds, root, calendar, on_violation="fail")
+        loaded = {r["table_name"]: r["rows_loaded"] for r in run.collect()}
+    rows = [(*r.values(), loaded.get(r["table_name"], 0)) for r in checked]
+    return spark.createDataFrame(
+        rows, "table_name string, rows_checked bigint, bad_references bigint, bad_domains bigint, rows_loaded bigint"
+    )
+
+
 def rerun_after_stop(spark: SparkSession, feeds: Feeds, root: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Rebuild after a load that stopped part-way.
 
