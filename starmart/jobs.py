@@ -8,9 +8,12 @@ session (see starmart.session).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.plans import affinity, analytics, estimates, faults, history, load, models, publish, quality, reports
+from starmart.plans import affinity, analytics, estimates, faults, history, incremental, load, loaders, models, publish, quality, refresh, reports
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources import sinks
@@ -352,6 +355,50 @@ def quarantine_root_causes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return faults.quarantine_root_causes(_wh(spark, feed_dir))
 
 
+def refresh_warehouse_with_batch(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load all but the latest tenth of each feed, then refresh that warehouse with the rest."""
+    earlier, latest = Feeds.from_parquet(spark, feed_dir).split_latest(10)
+    root = f"{job_dir(spark, 'refreshed_warehouse', feed_dir)}/{sinks.new_run_id()}"
+    load.build_warehouse(spark, earlier, root)
+    return refresh.refresh_warehouse(spark, root, latest)
+
+
+def insert_new_orders(spark: SparkSession, feed_dir: str, since: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Store the orders dated before `since`, then merge all other order rows into them."""
+    feed = Feeds.from_parquet(spark, feed_dir).orders
+    early = F.coalesce(loaders.parse_date("OrderDate") < F.lit(since), F.lit(False))
+    at = loaders.load_time_literal(dt.datetime.now().replace(microsecond=0))
+    path = f"{job_dir(spark, 'insert_new_orders', feed_dir)}/{sinks.new_run_id()}/fact_orders"
+    sinks.overwrite(loaders.build_fact_orders(feed.where(early), at), path)
+    return incremental.insert_new_orders(spark, path, feed.where(~early), at).drop("created_at")
+
+
+def append_status_batch(spark: SparkSession, feed_dir: str, since: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Store the status rows timed before `since`, then append all others with continued ids."""
+    feed = Feeds.from_parquet(spark, feed_dir).order_status
+    early = F.coalesce(loaders.parse_timestamp("StatusTimestamp") < loaders.load_time_literal(since), F.lit(False))
+    at = loaders.load_time_literal(dt.datetime.now().replace(microsecond=0))
+    path = f"{job_dir(spark, 'append_status_batch', feed_dir)}/{sinks.new_run_id()}/fact_order_status"
+    sinks.overwrite(loaders.build_fact_order_status(feed.where(early), at), path)
+    return incremental.append_status_batch(spark, path, feed.where(~early), at).drop("created_at")
+
+
+def _stored(spark: SparkSession, feed_dir: str) -> load.StoredWarehouse:
+    """Load the feeds' warehouse and open it as stored."""
+    build_warehouse(spark, feed_dir)
+    return load.StoredWarehouse(spark, job_dir(spark, "warehouse", feed_dir))
+
+
+def report_loaded_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The four standard reports over the stored warehouse, each written, with rows and total of each."""
+    return publish.report_totals(spark, _stored(spark, feed_dir), job_dir(spark, "loaded_reports", feed_dir))
+
+
+def warehouse_row_counts_by_month(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Fact rows loaded and quarantined, by the month of their order."""
+    return quality.row_counts_by_month(_stored(spark, feed_dir))
+
+
 def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the four standard reports under the session's shared folder."""
     return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports", feed_dir))

@@ -36,19 +36,19 @@ LOADED = "loaded"
 QUARANTINED = "quarantined"
 
 
-def _read_state(spark: SparkSession, base: str, table: str, state: str, schema: T.StructType) -> DataFrame:
-    """Rows of one load state of a table in a run; empty when the state has no rows."""
-    path = f"{base}/{table}/{STATE}={state}"
-    if not sinks.exists(spark, path):
+def _read_state(spark: SparkSession, bases: list[str], table: str, state: str, schema: T.StructType) -> DataFrame:
+    """Rows of one load state of a table in the runs of these folders; empty when none has any."""
+    paths = [p for base in bases if sinks.exists(spark, p := f"{base}/{table}/{STATE}={state}")]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def _first(reasons: list[Column]) -> Column:
     return reduce(lambda acc, r: F.coalesce(acc, r), reasons) if reasons else F.lit(None).cast("string")
 
 
-def _checked(
+def check_rows(
     table: str,
     df: DataFrame,
     parents: dict[str, DataFrame],
@@ -122,18 +122,18 @@ def build_warehouse(
     for table in TABLES:
         started = time.perf_counter()
         df, amounts = _staged(wh, table, built)
-        checked = _checked(table, df, loaded, calendar, amounts)
+        checked = check_rows(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields]
         # One write per table: rows land under state=loaded or state=quarantined.
         # Counts are read back from the Parquet footers, which costs no scan.
         state = F.when(F.col(REASON).isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
         out = checked.select(*columns, REASON, state.alias(STATE))
         out.write.mode("overwrite").partitionBy(STATE).parquet(f"{base}/{table}")
-        loaded[table] = _read_state(spark, base, table, LOADED, SCHEMAS[table])
+        loaded[table] = _read_state(spark, [base], table, LOADED, SCHEMAS[table])
         quarantine_schema = T.StructType([*SCHEMAS[table].fields, T.StructField(REASON, T.StringType())])
         n = {
             "loaded": loaded[table].count(),
-            "quarantined": _read_state(spark, base, table, QUARANTINED, quarantine_schema).count(),
+            "quarantined": _read_state(spark, [base], table, QUARANTINED, quarantine_schema).count(),
         }
         if table == "dim_items":
             # Quarantined items still name lines; resolve against the whole dimension.
@@ -181,24 +181,40 @@ def rerun_after_stop(spark: SparkSession, feeds: Feeds, root: str, calendar: Cal
 
 
 class StoredWarehouse:
-    """The newest complete run under a warehouse root, read as DataFrames."""
+    """The newest complete run under a warehouse root, read as DataFrames.
 
-    def __init__(self, spark: SparkSession, root: str, calendar: Calendar = DEFAULT_CALENDAR, run_id: str | None = None):
+    `parts` names earlier runs whose loaded rows a table keeps; by default as stored.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        calendar: Calendar = DEFAULT_CALENDAR,
+        run_id: str | None = None,
+        parts: dict[str, list[str]] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.calendar = calendar
         self.run_id = run_id or sinks.latest_complete_run(spark, root)
         if self.run_id is None:
             raise FileNotFoundError(f"no complete warehouse run under {root}")
+        self._parts = sinks.read_parts(spark, root, self.run_id) if parts is None else parts
+
+    def parts(self, name: str) -> list[str]:
+        """Earlier runs that hold loaded rows of this table."""
+        return self._parts.get(name, [])
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
-        return _read_state(self.spark, sinks.run_dir(self.root, self.run_id), name, LOADED, SCHEMAS[name])
+        runs = [sinks.run_dir(self.root, r) for r in (*self.parts(name), self.run_id)]
+        return _read_state(self.spark, runs, name, LOADED, SCHEMAS[name])
 
     def quarantine(self, name: str) -> DataFrame:
         schema = T.StructType([*SCHEMAS[name].fields, T.StructField(REASON, T.StringType())])
-        return _read_state(self.spark, sinks.run_dir(self.root, self.run_id), name, QUARANTINED, schema)
+        return _read_state(self.spark, [sinks.run_dir(self.root, self.run_id)], name, QUARANTINED, schema)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:

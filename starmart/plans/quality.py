@@ -121,6 +121,28 @@ def load_row_counts(feeds: Feeds) -> DataFrame:
     return _union(parts)
 
 
+def row_counts_by_month(stored) -> DataFrame:
+    """Fact rows of a stored warehouse, loaded and quarantined, by the year and month of their order.
+
+    Lines and status rows are counted per order before they meet it. Those whose order is
+    neither loaded nor quarantined have no month.
+    """
+    both = lambda table: stored.table(table).select("order_id", F.lit(1).alias("loaded")).unionByName(
+        stored.quarantine(table).select("order_id", F.lit(0).alias("loaded"))
+    )
+    per_order = lambda table: both(table).groupBy("order_id").agg(F.sum("loaded").alias("loaded"), F.count("*").alias("rows"))
+    dated = stored.fact_orders.unionByName(stored.quarantine("fact_orders").drop("quarantine_reason")).select(
+        "order_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
+    )
+    parts = [
+        per_order(table).join(dated, "order_id", "left").groupBy("year", "month").agg(
+            F.sum("loaded").alias("rows_loaded"), F.sum(F.col("rows") - F.col("loaded")).alias("rows_quarantined")
+        ).select(F.lit(table).alias("table_name"), "*")
+        for table in ("fact_orders", "fact_order_items", "fact_order_status")
+    ]
+    return _union(parts)
+
+
 # Keys -------------------------------------------------------------------------
 
 FIRST_WINS = (("dim_members", "raw_members", "Id"), ("dim_campaigns", "raw_marketing", "CampaignID"), ("fact_orders", "raw_orders", "OrderID"))

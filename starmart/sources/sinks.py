@@ -4,6 +4,7 @@ A warehouse root holds one folder per run:
 
     <root>/runs/<run_id>/<table>/state=loaded        loaded rows, Parquet
     <root>/runs/<run_id>/<table>/state=quarantined   rejected rows with a reason
+    <root>/runs/<run_id>/_parts                      earlier runs whose loaded rows this one keeps, if any
     <root>/runs/<run_id>/_manifest                   per-table counts, written last
 
 A run is complete exactly when its manifest job has committed (its
@@ -21,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 MANIFEST = "_manifest"
+PARTS = "_parts"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -126,3 +128,20 @@ def read_manifest(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     return spark.read.schema("table_name string, rows_loaded bigint, rows_quarantined bigint").json(
         f"{run_dir(root, run_id)}/{MANIFEST}"
     )
+
+
+def write_parts(spark: SparkSession, root: str, run_id: str, parts: dict[str, list[str]]) -> None:
+    """Name, for each table, the earlier runs whose loaded rows belong to this run too."""
+    rows = [(table, part) for table, runs in parts.items() for part in runs]
+    spark.createDataFrame(rows, "table_name string, run_id string").coalesce(1).write.json(f"{run_dir(root, run_id)}/{PARTS}")
+
+
+def read_parts(spark: SparkSession, root: str, run_id: str) -> dict[str, list[str]]:
+    """What `write_parts` named; empty for a run that holds all its rows."""
+    path = f"{run_dir(root, run_id)}/{PARTS}"
+    if not exists(spark, path):
+        return {}
+    parts: dict[str, list[str]] = {}
+    for r in spark.read.schema("table_name string, run_id string").json(path).orderBy("run_id").collect():
+        parts.setdefault(r["table_name"], []).append(r["run_id"])
+    return parts

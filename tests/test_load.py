@@ -180,3 +180,20 @@ def test_reports_on_stored_warehouse_match_the_built_one(spark, tmp_path):
     assert {r.report_name: r.report_rows for r in out.collect()} == {
         "revenue_by_store_campaign": 4, "monthly_spender_extremes": 5, "monthly_item_popularity": 8, "store_fulfilment_times": 2,
     }
+
+
+def test_stored_reports_and_months_add_up(spark, loaded, tmp_path):
+    from starmart.plans import publish, quality
+
+    _, root, summary = loaded
+    wh = load.StoredWarehouse(spark, root)
+    totals = {r.report_name: r for r in publish.report_totals(spark, wh, str(tmp_path)).collect()}
+    assert len(totals) == 4
+    assert totals["revenue_by_store_campaign"].report_total == wh.fact_orders.agg(F.sum("total")).first()[0]
+    months = quality.row_counts_by_month(wh).collect()
+    for table in ("fact_orders", "fact_order_items", "fact_order_status"):
+        own = [r for r in months if r.table_name == table]
+        assert (sum(r.rows_loaded for r in own), sum(r.rows_quarantined for r in own)) == summary[table]
+    # O9, quarantined for its date, and its status row.
+    late = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in months if r.year == 2026}
+    assert late == {"fact_orders": (0, 1), "fact_order_status": (0, 1)}
