@@ -67,90 +67,69 @@ def _groups(items: Column, key: str) -> Column:
     )
 
 
-def _bounds(a: Column, b: Column) -> Column:
-    """Where shared passages start and end: common anchors whose neighbours before or after are not common.
+def _common(a: Column, b: Column) -> Column:
+    """Anchors that stand in both texts: where each stands in one and in the other, in the order of the first.
 
-    Each is a number that sorts by place difference, then place, then starts before ends.
+    A place is the index of the anchor's first word, and the anchor's number in its text.
     """
+    kind = "array<struct<here:array<struct<at:int,n:int>>,there:array<struct<at:int,n:int>>>>"
+    listed = lambda own, side: F.transform(
+        own, lambda x, n: F.struct(x["hash"].alias("hash"), F.lit(side).alias("side"), x["at"].alias("at"), n.alias("n"))
+    )
+    hashes = lambda own: F.transform(own, lambda x: x["hash"])
+    side = lambda same, which: F.transform(
+        F.filter(same, lambda x: x["side"] == which), lambda x: F.struct(x["at"].alias("at"), x["n"].alias("n"))
+    )
 
-    def listed(own: Column, side: int) -> Column:
-        def beside(x: Column, i: Column) -> Column:
-            other = F.get(own, i)
-            return F.when(other.isNull(), F.lit(side).cast("bigint")).otherwise(F.xxhash64(other["hash"], other["at"] - x["at"]))
-
-        return F.transform(
-            own,
-            lambda x, i: F.struct(
-                x["hash"].alias("hash"), F.lit(side).alias("side"), x["at"].alias("at"),
-                beside(x, i - 1).alias("before"), beside(x, i + 1).alias("after"),
-            ),
-        )
+    def met(items: Column) -> Column:
+        beside = lambda x, i: F.get(items, i)["hash"].eqNullSafe(x["hash"])
+        return F.filter(items, lambda x, i: beside(x, i - 1) | beside(x, i + 1))
 
-    def number(x: Column, y: Column, end: int) -> Column:
-        return F.shiftleft((y["at"] - x["at"]).cast("bigint"), 31) + 2 * x["at"].cast("bigint") + F.lit(end)
+    def both(items: Column) -> Column:
+        groups = F.filter(_groups(items, "hash"), lambda g: F.get(g, F.lit(0))["side"] < F.element_at(g, -1)["side"])
+        return F.sort_array(F.transform(groups, lambda g: F.struct(side(g, 0).alias("here"), side(g, 1).alias("there"))))
 
-    def pairs(same: Column, key: str, end: int) -> Column:
-        # Grouped by neighbour, a long repetition costs no more than the passages that it makes.
-        others = F.transform(F.filter(same, lambda y: y["side"] == 1), lambda y: F.struct(y[key].alias("beside"), y["at"].alias("at")))
-        return let(
-            let(F.sort_array(others), lambda o: _groups(o, "beside")),
-            lambda groups: F.flatten(
-                F.transform(
-                    F.filter(same, lambda x: x["side"] == 0),
-                    lambda x: F.flatten(
-                        F.transform(
-                            F.filter(groups, lambda g: F.get(g, F.lit(0))["beside"] != x[key]),
-                            lambda g: F.transform(g, lambda y: number(x, y, end)),
-                        )
-                    ),
-                )
-            ),
-        )
+    # Most pairs of texts have nothing in common, which is found without sorting them.
+    return F.when(
+        F.arrays_overlap(hashes(a), hashes(b)), let(let(F.sort_array(F.concat(listed(a, 0), listed(b, 1))), met), both)
+    ).otherwise(F.array().cast(kind))
 
-    def bounding(items: Column) -> Column:
-        """Without anchors that stand alone, and pairs in the midst of a passage: nearly all."""
 
-        def with_next(x: Column, i: Column, step: int) -> Column:
-            same = lambda j: F.get(items, j)["hash"].eqNullSafe(x["hash"])
-            y = F.get(items, i + step)
-            more = same(i + 2 * step) | same(i - step)
-            return same(i + step) & (more | (y["before"] != x["before"]) | (y["after"] != x["after"]))
+def shared_passages(a: Column, b: Column) -> Column:
+    """Every passage that two texts share, from their anchors: array of struct(places, other_places, last).
+
+    A passage begins at each of the words `places` of the first text and at each of
+    `other_places` of the second; the last anchor of the first of them begins at word `last`.
+    A phrase that is repeated is one passage with all its places, so there are never more
+    passages than anchors. A passage ends where a neighbour isn't shared, or stands in
+    more or fewer places. As no eight words are without an anchor, none that is
+    shared is missed if it has eight words or more.
+    """
 
-        return F.filter(items, lambda x, i: with_next(x, i, -1) | with_next(x, i, 1))
+    def follows(x: Column, y: Column) -> Column:
+        """Whether y is the next anchor after x, in the same distance, at all their places."""
+        step = F.get(y["here"], F.lit(0))["at"] - F.get(x["here"], F.lit(0))["at"]
+        back = lambda places: F.transform(places, lambda p: F.struct((p["at"] - step).alias("at"), (p["n"] - 1).alias("n")))
+        return (back(y["here"]) == x["here"]) & (back(y["there"]) == x["there"])
 
-    return let(
-        F.sort_array(F.concat(listed(a, 0), listed(b, 1))),
-        lambda items: let(
-            bounding(items),
-            lambda common: F.flatten(
-                F.transform(_groups(common, "hash"), lambda same: F.concat(pairs(same, "before", 0), pairs(same, "after", 1)))
+    def passages(common: Column) -> Column:
+        starts = F.filter(
+            F.transform(common, lambda _, i: i), lambda i: (i == 0) | ~follows(F.get(common, i - 1), F.get(common, i))
+        )
+        at = lambda places: F.transform(places, lambda p: p["at"])
+        return let(
+            starts,
+            lambda s: F.transform(
+                s,
+                lambda i, k: F.struct(
+                    at(F.get(common, i)["here"]).alias("places"),
+                    at(F.get(common, i)["there"]).alias("other_places"),
+                    F.get(F.get(common, F.coalesce(F.get(s, k + 1), F.size(common)) - 1)["here"], F.lit(0))["at"].alias("last"),
+                ),
             ),
-        ),
-    )
-
-
-def shared_passages(a: Column, b: Column) -> Column:
-    """Every passage that two texts share, from their anchors: array of struct(at, other_at, last).
+        )
 
-    A passage begins at word `at` of the first text and `other_at` of the second; its
-    last anchor begins at word `last` of the first. Each is as long as can be, and one
-    that stands in several places is listed for each pair of them. As no eight words
-    are without an anchor, none of eight words or more is missed.
-    """
-    low = (1 << 31) - 1
-    place = lambda n: F.shiftright(n.bitwiseAND(F.lit(low)), 1).cast("int")
-    # By place difference and place, each start is followed by its own end.
-    return let(
-        F.sort_array(_bounds(a, b)),
-        lambda n: F.transform(
-            F.filter(F.transform(n, lambda _, i: i), lambda i: i % 2 == 0),
-            lambda i: F.struct(
-                place(F.get(n, i)).alias("at"),
-                (place(F.get(n, i)) + F.shiftright(F.get(n, i), 31).cast("int")).alias("other_at"),
-                place(F.get(n, i + 1)).alias("last"),
-            ),
-        ),
-    )
+    return let(_common(a, b), passages)
 
 
 def smallest(found: Column) -> Column:
