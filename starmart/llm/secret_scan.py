@@ -193,3 +193,17 @@ def scan_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, into: st
         .withColumns(each("spans", spans))
         .select(*own, F.array_sort(F.concat(*[F.coalesce(F.col(column("spans", i)), none) for i in range(len(rules))])).alias(into))
     )
+
+
+def has_secret(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
+    """Whether `scan_secrets` would find anything in a text; null counts as empty."""
+    text = F.coalesce(text, F.lit(""))
+    needed = sorted({t for r in rules for clause in trigram_query(r.pattern) for s in clause for t in s})
+
+    def matches(rule: Rule) -> Column:
+        return F.exists(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), lambda m: F.length(m) >= rule.least)
+
+    return let(
+        trigram_postings(text, needed),
+        lambda postings: reduce(Column.__or__, [_is_candidate(r, postings, text) & matches(r) for r in rules]),
+    )

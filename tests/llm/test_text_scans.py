@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import language_id, secret_scan
 
@@ -19,9 +20,11 @@ def test_secrets_equal_pythons_regular_expressions(spark):
     rng = random.Random(4)
     parts = ["token=", "API_KEY: '", "passwd =", "AKIA", "0123456789abcdef", "xoxb-", "-----BEGIN PRIVATE KEY-----", " ", "\n", "Zz9_", "é", "\U0001f600"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 60))) for _ in range(300)]
-    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).collect()
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = secret_scan.scan_secrets(rows.withColumn("has", secret_scan.has_secret(F.col("text")))).collect()
     assert any(r.secrets for r in found)
     for r in found:
+        assert r.has == bool(r.secrets)
         assert [tuple(s) for s in r.secrets] == _python_spans(texts[r.id], secret_scan.RULES), texts[r.id]
 
 
