@@ -35,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no secret is found."""
-    return secret_scan.scan_secrets(docs, into="_secrets").where(F.size("_secrets") == 0).select(*docs.columns)
+    return docs.where(~secret_scan.has_secret(F.col("text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
