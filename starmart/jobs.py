@@ -13,7 +13,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans import affinity, analytics, estimates, faults, history, incremental, load, loaders, models, publish, quality, refresh, reports
+from starmart.plans import (
+    affinity,
+    analytics,
+    documents,
+    estimates,
+    faults,
+    history,
+    incremental,
+    load,
+    loaders,
+    menu,
+    models,
+    profile,
+    publish,
+    quality,
+    refresh,
+    reports,
+)
 from starmart.plans.warehouse import Warehouse
 from starmart.session import job_dir
 from starmart.sources import sinks
@@ -350,6 +367,11 @@ def load_warehouse_or_stop(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load.load_or_stop(spark, Feeds.from_parquet(spark, feed_dir), job_dir(spark, "strict_warehouse", feed_dir))
 
 
+def load_repaired_warehouse(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the warehouse with its recoverable orphan keys mended."""
+    return load.load_repaired(spark, Feeds.from_parquet(spark, feed_dir), job_dir(spark, "repaired_warehouse", feed_dir))
+
+
 def quarantine_root_causes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The faults behind all quarantined rows, with the rows that each blocks."""
     return faults.quarantine_root_causes(_wh(spark, feed_dir))
@@ -399,6 +421,27 @@ def warehouse_row_counts_by_month(spark: SparkSession, feed_dir: str) -> DataFra
     return quality.row_counts_by_month(_stored(spark, feed_dir))
 
 
+def build_order_documents(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """One record per loaded order with its lines and status history."""
+    return documents.build_order_documents(_stored(spark, feed_dir), job_dir(spark, "order_documents", feed_dir))
+
+
+def merge_item_variants(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge items whose names differ only in case or white space, and re-point their lines."""
+    items, lines = build_dim_items(spark, feed_dir), build_fact_order_items(spark, feed_dir)
+    return menu.merge_item_variants(items, lines, job_dir(spark, "merged_items", feed_dir))
+
+
+def profile_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gaps, lengths, frequent values and formats of every column of the feeds."""
+    return profile.profile_feeds(Feeds.from_parquet(spark, feed_dir))
+
+
+def store_peak_open_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The most orders each store had open at one moment of each day."""
+    return analytics.store_peak_open_orders(_wh(spark, feed_dir))
+
+
 def publish_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Write the four standard reports under the session's shared folder."""
     return publish.publish_reports(spark, _wh(spark, feed_dir), job_dir(spark, "reports", feed_dir))

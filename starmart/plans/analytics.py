@@ -380,3 +380,44 @@ def item_revenue_by_month(wh) -> DataFrame:
     )
     return per.select(F.col("year").cast("int"), F.col("month").cast("int"), "item_name", "units", "orders", "revenue")
 
+
+def store_peak_open_orders(wh) -> DataFrame:
+    """The most orders each store had open at one moment of each day, and the first such moment.
+
+    An order is open from its first submission until it is first delivered or cancelled.
+    Openings and closings are summed per store and second. Daily totals carry the open
+    orders over midnight, so that each day of a store is counted by itself.
+    """
+    times = status_milestones(wh.statuses, {"start": "Submitted", "delivered": "Delivered", "cancelled": "Cancelled"})
+    spans = times.select("order_id", "start_at", F.least("delivered_at", "cancelled_at").alias("end_at")).where("end_at > start_at")
+    changes = F.explode(
+        F.array(F.struct(F.col("start_at").alias("at"), F.lit(1).alias("change")), F.struct(F.col("end_at").alias("at"), F.lit(-1).alias("change")))
+    )
+    moments = (
+        spans.join(wh.fact_orders.select("order_id", "store_id"), "order_id")
+        .select("store_id", changes.alias("c"))
+        .groupBy("store_id", "c.at")
+        .agg(F.sum("c.change").alias("change"))
+    )
+
+    by_day = Window.partitionBy("store_id").orderBy("day")
+    days = moments.groupBy("store_id", F.to_date("at").alias("day")).agg(F.sum("change").alias("change")).select(
+        "store_id", "day", "change",
+        F.sum("change").over(by_day).alias("open_after"),
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day").alias("last_day"),
+    )
+    # A day's first count is that of the night before; days without changes keep it throughout.
+    midnights = days.select("store_id", "day", (F.col("open_after") - F.col("change")).alias("change")).unionByName(
+        days.where("open_after > 0 and last_day > day").select(
+            "store_id", F.explode(F.sequence(F.date_add("day", 1), "last_day")).alias("day"), F.col("open_after").alias("change")
+        )
+    )
+    changes = moments.unionByName(midnights.select("store_id", F.col("day").cast("timestamp_ntz").alias("at"), "change"))
+    within_day = Window.partitionBy("store_id", "day").orderBy("at")
+    counted = changes.groupBy("store_id", F.to_date("at").alias("day"), "at").agg(F.sum("change").alias("change")).select(
+        "store_id", "day", "at", F.sum("change").over(within_day).alias("open_orders")
+    )
+    return counted.where("open_orders > 0").groupBy("store_id", "day").agg(
+        F.max("open_orders").alias("peak_open_orders"),
+        F.min_by("at", F.struct(-F.col("open_orders"), F.col("at"))).alias("peak_at"),
+    )

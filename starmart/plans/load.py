@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.money import money_valid
-from starmart.plans import faults, loaders
+from starmart.plans import faults, loaders, quality
 from starmart.plans.calendar import DEFAULT_CALENDAR, Calendar
 from starmart.plans.warehouse import Warehouse
 from starmart.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, TABLES, TEXT_LIMITS
@@ -105,11 +105,13 @@ def build_warehouse(
     root: str,
     calendar: Calendar = DEFAULT_CALENDAR,
     on_violation: str = "quarantine",
+    mends: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild the nine tables from the feeds into a new run under root and publish it.
 
     Nothing is published before all nine tables are checked. With `on_violation`
     "fail", a row that breaks a rule stops the load and the last run stays current.
+    `mends` names orphan keys to replace before rows are checked (see `quality.mend_keys`).
 
     Returns one row per table: table_name, rows_loaded, rows_quarantined.
     """
@@ -122,8 +124,10 @@ def build_warehouse(
     for table in TABLES:
         started = time.perf_counter()
         df, amounts = _staged(wh, table, built)
+        if mends is not None:
+            df = quality.mend_keys(table, df, mends)
         checked = check_rows(table, df, loaded, calendar, amounts)
-        columns = [f.name for f in SCHEMAS[table].fields]
+        columns = [f.name for f in SCHEMAS[table].fields] + ([] if mends is None else ["repaired"])
         # One write per table: rows land under state=loaded or state=quarantined.
         # Counts are read back from the Parquet footers, which costs no scan.
         state = F.when(F.col(REASON).isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
@@ -168,6 +172,24 @@ def load_or_stop(spark: SparkSession, feeds: Feeds, root: str, calendar: Calenda
     )
 
 
+def load_repaired(spark: SparkSession, feeds: Feeds, root: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Load the warehouse after replacing each orphan key by the one parent key that it was meant to name.
+
+    The keys replaced are kept under `<root>/mended_keys`. Orphans that could mean several
+    parents stay as they are. Returns one row per table: table_name, rows_repaired (loaded
+    or not), rows_loaded, rows_quarantined.
+    """
+    found = quality.recover_orphan_keys(Warehouse(feeds, calendar)).where(F.col("parent_key").isNotNull())
+    mends = sinks.replace(found.select("child", "orphan_value", "parent_key"), f"{root}/mended_keys")
+    counts = build_warehouse(spark, feeds, root, calendar, mends=mends)
+    base = sinks.run_dir(root, sinks.latest_complete_run(spark, root))
+    repaired = [
+        spark.read.schema("repaired boolean").parquet(f"{base}/{t}").agg(F.count_if("repaired").alias("rows_repaired")).select(F.lit(t).alias("table_name"), "*")
+        for t in TABLES
+    ]
+    return counts.join(reduce(DataFrame.unionAll, repaired), "table_name").select("table_name", "rows_repaired", "rows_loaded", "rows_quarantined")
+
+
 def rerun_after_stop(spark: SparkSession, feeds: Feeds, root: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """Rebuild after a load that stopped part-way.
 

@@ -252,6 +252,28 @@ def recover_orphan_keys(wh) -> DataFrame:
     )
 
 
+def mend_keys(table: str, df: DataFrame, mends: DataFrame) -> DataFrame:
+    """A table's rows with their orphan keys replaced, and whether a row had one in `repaired`.
+
+    `mends` gives the `parent_key` to use for each `child` column and `orphan_value`.
+    """
+    out = df.withColumn("repaired", F.lit(False))
+    for child, col, parent, _ in FOREIGN_KEYS:
+        if child != table or parent in ("dim_dates", "dim_items"):
+            continue
+        known = mends.where(F.col("child") == f"{table}.{col}").select(F.col("orphan_value").alias("_value"), F.col("parent_key").alias("_mended"))
+        # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
+        own = F.coalesce(F.col(col), F.concat(F.lit("without: "), F.col(PRIMARY_KEYS[table]).cast("string")))
+        mended = F.when(F.col(col).isNotNull(), F.col("_mended"))
+        out = (
+            out.withColumn("_value", own)
+            .join(known, "_value", "left")
+            .withColumns({"repaired": F.col("repaired") | mended.isNotNull(), col: F.coalesce(mended, F.col(col))})
+            .drop("_value", "_mended")
+        )
+    return out
+
+
 def domain_violations(table: str, df: DataFrame, amount_texts: dict[str, str] | None = None) -> DataFrame:
     """Rows of one table whose text exceeds its limit or whose amount text is not valid money.
 
@@ -291,14 +313,18 @@ def check_column_domains(wh) -> DataFrame:
     return _union([domain_violations(t, df, amounts) for t, (df, amounts) in staged_tables(wh).items()])
 
 
+def dish_key(name: Column) -> Column:
+    """An item name without outer white space, with single spaces and in lower case."""
+    trimmed = F.regexp_replace(name, r"(?U)^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
+
+
 def item_name_variants(feeds: Feeds) -> DataFrame:
     """Item names that differ only in case or white space, and so load as separate items."""
     names = feeds.order_items.where(F.col("ItemName").isNotNull()).groupBy("ItemName").agg(
         F.count(F.lit(1)).alias("_lines")
     )
-    trimmed = F.regexp_replace(F.col("ItemName"), r"(?U)^\s+|\s+$", "")
-    key = F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
-    grouped = names.groupBy(key.alias("name_key")).agg(
+    grouped = names.groupBy(dish_key(F.col("ItemName")).alias("name_key")).agg(
         F.sort_array(F.collect_list("ItemName")).alias("variants"),
         F.sum("_lines").cast("bigint").alias("lines"),
     )

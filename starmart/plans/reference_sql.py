@@ -10,6 +10,7 @@ so agreement between the two is evidence that both follow the same rules.
 from __future__ import annotations
 
 from starmart.functions.nulls import NA_TOKENS
+from starmart.sources.feeds import FEED_COLUMNS
 
 _NA = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 _DAY = "([0-9]{1,2}| [0-9])"
@@ -574,3 +575,43 @@ SELECT child, orphan_value, child_rows, count(*) AS candidates, CASE WHEN count(
 FROM orphans JOIN parents ON split_part(child, '.', 2) = name AND {_tidy('orphan_value')} = {_tidy('key')}
 GROUP BY ALL
 """
+
+STORE_PEAK_OPEN_ORDERS_SQL = _q("""
+, spans AS (
+  SELECT store_id, order_id, submitted_at AS s, least(delivered_at, cancelled_at) AS e FROM milestones JOIN fact_orders USING (order_id)
+  WHERE least(delivered_at, cancelled_at) > submitted_at),
+parts AS (
+  SELECT store_id, order_id, CAST(d AS DATE) AS day, greatest(s, d) AS s, e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', s)::TIMESTAMP, e, INTERVAL 1 DAY)) AS d FROM spans) WHERE d < e),
+moments AS (
+  SELECT a.store_id, a.day, a.s, count(DISTINCT b.order_id) AS n
+  FROM (SELECT DISTINCT store_id, day, s FROM parts) a JOIN parts b ON a.store_id = b.store_id AND a.day = b.day AND b.s <= a.s AND b.e > a.s
+  GROUP BY ALL)
+SELECT store_id, day, max(n) AS peak_open_orders, arg_min(s, (-n, s)) AS peak_at FROM moments GROUP BY ALL
+""")
+
+_DISH = f"lower(regexp_replace(regexp_replace(item_name, '^{_SPACES}|{_SPACES}$', '', 'g'), '{_SPACES}', ' ', 'g'))"
+
+MERGE_ITEM_VARIANTS_SQL = _q(f"""
+, sold AS (
+  SELECT i.item_id, i.item_name, {_DISH.replace('item_name', 'i.item_name')} AS dish, count(l.order_item_id) AS n, sum(l.price) AS revenue
+  FROM dim_items i LEFT JOIN fact_order_items l USING (item_id) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dish ORDER BY n DESC, item_id) AS place FROM sold)
+SELECT max(item_id) FILTER (WHERE place = 1) AS item_id, max(item_name) FILTER (WHERE place = 1) AS item_name,
+       count(*) AS merged_items, sum(n) AS lines, sum(revenue) AS revenue
+FROM ranked GROUP BY dish
+""")
+
+
+def _profile(feed: str, column: str) -> str:
+    cells = f"SELECT {nz(column)} AS v FROM {feed}"
+    form = "regexp_replace(regexp_replace(regexp_replace(v, '[0-9]', '9', 'g'), '[A-Z]', 'A', 'g'), '[a-z]', 'a', 'g')"
+    top = lambda what, value: f"(SELECT {what} FROM ({cells}) WHERE v IS NOT NULL GROUP BY {value} ORDER BY count(*) DESC, {value} LIMIT 1)"
+    return f"""
+SELECT '{feed}' AS feed, '{column}' AS column_name, count(*) AS row_count, count(*) - count(v) AS missing_cells, count(DISTINCT v) AS distinct_values,
+       min(length(v)) AS min_length, max(length(v)) AS max_length, {top('v', 'v')} AS top_value, coalesce({top('count(*)', 'v')}, 0) AS top_value_cells,
+       count(DISTINCT {form}) AS formats, {top(form, form)} AS top_format, coalesce({top('count(*)', form)}, 0) AS top_format_cells
+FROM ({cells})"""
+
+
+PROFILE_FEEDS_SQL = " UNION ALL ".join(_profile(feed, column) for feed, columns in FEED_COLUMNS.items() for column in columns)
