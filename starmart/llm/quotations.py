@@ -46,6 +46,23 @@ def _parents(messages: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(best).select("node", F.col("best.by.node").alias("parent"))
 
 
+def _positions(placed: DataFrame) -> DataFrame:
+    """`placed` with the `first` position of each node in its thread, by depth, turn and node.
+
+    The nodes of all threads are sorted together and numbered in slices of that order, so
+    that a thread of any length is spread over many tasks.
+    """
+    order = ["depth", "turn", "node"]
+    sliced = placed.repartitionByRange("up", *order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy("up").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("up", "slice").agg(F.sum("copies").alias("rows")).select(
+        "up", "slice", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("offset")
+    )
+    within = Window.partitionBy("up", "slice").orderBy(*order)
+    first = F.col("offset") + F.sum("copies").over(within) - F.col("copies") + 1
+    return sliced.join(offsets, ["up", "slice"]).withColumn("first", first).drop("slice", "offset")
+
+
 def reply_order(messages: DataFrame) -> DataFrame:
     """Messages (conv_id, turn, role, text) with their place in reply order and without quotes.
 
@@ -58,7 +75,8 @@ def reply_order(messages: DataFrame) -> DataFrame:
     messages = messages.select("conv_id", F.col("turn").cast("bigint").alias("turn"), "role", F.coalesce("text", F.lit("")).alias("text"))
     messages = messages.withColumn("node", F.xxhash64("conv_id", "turn", "role", "text"))
     parents = _parents(messages.where("conv_id IS NOT NULL AND turn IS NOT NULL").dropDuplicates(["node"]))
-    turns = messages.groupBy("node").agg(F.first("turn").alias("turn"))
+    counted = messages.groupBy("node").agg(F.first("turn").alias("turn"), F.count("*").alias("copies")).checkpoint()
+    turns = counted.drop("copies")
     # Every message points to the one it answers; each pass doubles the distance.
     tree = (
         turns.join(parents, "node", "left")
@@ -76,9 +94,10 @@ def reply_order(messages: DataFrame) -> DataFrame:
             break
     turn_of = lambda name, alias: turns.select(F.col("node").alias(name), F.col("turn").alias(alias))
     placed = tree.join(turn_of("up", "thread"), "up").join(turn_of("parent", "parent_turn"), "parent", "left")
-    order = Window.partitionBy("conv_id", "thread", "up").orderBy("depth", "turn", "node")
+    placed = _positions(placed.join(counted.select("node", "copies"), "node"))
+    copy = F.row_number().over(Window.partitionBy("node").orderBy("node"))
     return (
-        messages.join(placed.select("node", "up", "thread", "parent_turn", "depth"), "node")
-        .withColumn("position", F.row_number().over(order))
+        messages.join(placed.select("node", "thread", "parent_turn", "depth", "first"), "node")
+        .withColumn("position", F.col("first") + copy - 1)
         .select("conv_id", "turn", "role", own_text(F.col("text")).alias("text"), "parent_turn", "thread", "depth", "position")
     )
