@@ -33,7 +33,7 @@ def _month_index(d) -> F.Column:
 
 def member_lifetime_value(wh) -> DataFrame:
     """Per member: first and last order date, orders, revenue and active months."""
-    per_member = member_orders(wh).groupBy("member_id").agg(
+    per_member = wh.fact_orders.where(F.col("member_id").isNotNull()).groupBy("member_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("total_orders"),
@@ -128,7 +128,8 @@ def preference_counts_by_tier(wh) -> DataFrame:
 
 def membership_tier_monthly_revenue(wh) -> DataFrame:
     """Revenue, orders and ordering members per tier and calendar month."""
-    per_member = member_orders(wh, in_calendar=True).groupBy(
+    orders = wh.fact_orders.where(F.col("member_id").isNotNull() & wh.calendar.contains("order_date"))
+    per_member = orders.groupBy(
         "member_id", F.year("order_date").alias("year"), F.month("order_date").alias("month")
     ).agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_rev"))
     j = per_member.join(wh.dim_members.select("member_id", "membership_type"), "member_id")

@@ -59,6 +59,8 @@ def check_rows(
 
     The loaders give every table a unique key by construction (first row
     per key, dense numbering, distinct names), so no repeats are looked for.
+    A column `_has_<reference>` in df tells that the parent is loaded (true) or
+    not (null), and spares the join that would find out.
     """
     key = PRIMARY_KEYS[table]
     reasons = [F.when(F.col(key).isNull(), F.lit(f"missing {key}"))]
@@ -74,10 +76,11 @@ def check_rows(
             reasons.append(F.when(F.col(col).isNotNull() & ~calendar.contains(col), F.lit(f"orphan {col}")))
             continue
         flag = f"_has_{col}"
-        keys = parents[parent].select(F.col(pcol).cast("string").alias("_parent"), F.lit(True).alias(flag))
-        # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
-        own = F.coalesce(F.col(col).cast("string"), F.concat(F.lit("without: "), F.col(key).cast("string")))
-        out = out.withColumn("_parent", own).join(keys, "_parent", "left").drop("_parent")
+        if flag not in out.columns:
+            keys = parents[parent].select(F.col(pcol).cast("string").alias("_parent"), F.lit(True).alias(flag))
+            # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
+            own = F.coalesce(F.col(col).cast("string"), F.concat(F.lit("without: "), F.col(key).cast("string")))
+            out = out.withColumn("_parent", own).join(keys, "_parent", "left").drop("_parent")
         reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan {col}")))
     out = out.withColumn(REASON, _first(reasons))
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
@@ -140,8 +143,9 @@ def build_warehouse(
             "quarantined": _read_state(spark, [base], table, QUARANTINED, quarantine_schema).count(),
         }
         if table == "dim_items":
-            # Quarantined items still name lines; resolve against the whole dimension.
-            built[table] = spark.read.schema(SCHEMAS[table]).parquet(f"{base}/{table}")
+            # Quarantined items still name lines; resolve against the whole dimension, noting which are loaded.
+            stored = spark.read.schema(T.StructType([*SCHEMAS[table].fields, T.StructField(STATE, T.StringType())])).parquet(f"{base}/{table}")
+            built[table] = stored.select("item_id", "item_name", F.when(F.col(STATE) == LOADED, True).alias("_has_item_id"))
         counts.append((table, int(n["loaded"]), int(n["quarantined"])))
         if on_violation == "fail" and n["quarantined"]:
             raise ValueError(f"{table}: {n['quarantined']} rows break a rule; run {run_id} is not published")

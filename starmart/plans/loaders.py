@@ -210,9 +210,12 @@ def build_fact_orders(orders: DataFrame, loaded_at: Column) -> DataFrame:
 
 
 def stage_fact_order_items(order_items: DataFrame, items: DataFrame) -> DataFrame:
-    """Kept lines with item_id, price and the price text, numbered in feed order."""
+    """Kept lines with item_id, price and the price text, numbered in feed order.
+
+    Other columns of `items` than its audit times come along.
+    """
     kept = kept_lines(order_items)
-    resolved = join_dimension(kept, items.select("item_name", "item_id"), "item_name")
+    resolved = join_dimension(kept, items.drop("created_at", "updated_at"), "item_name")
     return dense_ids(resolved, "feed_row", "order_item_id", domain=order_items.select("feed_row"))
 
 
