@@ -68,7 +68,9 @@ def check_rows(
         reasons.append(F.when(F.char_length(col) > limit, F.lit(f"too long {col}")))
     for col, text in amounts.items():
         reasons.append(F.when(~money_valid(text), F.lit(f"bad amount {col}")))
-    out = df
+    # What a row tells by itself is settled before it moves to its parents, so amount texts stay behind.
+    out = df.withColumn(REASON, _first(reasons)).drop(*amounts.values())
+    reasons = [F.col(REASON)]
     for child, col, parent, pcol in FOREIGN_KEYS:
         if child != table:
             continue
@@ -80,25 +82,29 @@ def check_rows(
             keys = parents[parent].select(F.col(pcol).cast("string").alias("_parent"), F.lit(True).alias(flag))
             # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
             own = F.coalesce(F.col(col).cast("string"), F.concat(F.lit("without: "), F.col(key).cast("string")))
-            out = out.withColumn("_parent", own).join(keys, "_parent", "left").drop("_parent")
+            out = out.join(keys, own == F.col("_parent"), "left").drop("_parent")
         reasons.append(F.when(F.col(col).isNotNull() & F.col(flag).isNull(), F.lit(f"orphan {col}")))
     out = out.withColumn(REASON, _first(reasons))
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
-def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, str]]:
+def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame], orders: DataFrame | None) -> tuple[DataFrame, dict[str, str]]:
     """The table as its loader builds it, with the feed text of its money columns.
 
+    With `orders`, the ids of loaded orders, lines and statuses tell whether theirs is among them.
+
     Lines resolve item names against the item dimension already written in
     this run (every name is there: items come from the same feed), rather
     than building the dimension again.
     """
     at = loaders.load_time_literal(wh.loaded_at)
     if table == "fact_orders":
-        return loaders.stage_fact_orders(wh.feeds.orders).withColumn("created_at", at), {"subtotal": "subtotal_text", "total": "total_text"}
+        return loaders.stage_fact_orders(wh.feeds.orders, whole=True).withColumn("created_at", at), {"subtotal": "subtotal_text", "total": "total_text"}
     if table == "fact_order_items":
-        items = loaders.stage_fact_order_items(wh.feeds.order_items, built["dim_items"]).withColumn("created_at", at)
+        items = loaders.stage_fact_order_items(wh.feeds.order_items, built["dim_items"], orders).withColumn("created_at", at)
         return items, {"price": "price_text"}
+    if table == "fact_order_status":
+        return loaders.stage_fact_order_status(wh.feeds.order_status, orders).withColumn("created_at", at), {}
     return wh.table(table), {}
 
 
@@ -126,7 +132,9 @@ def build_warehouse(
     counts = []
     for table in TABLES:
         started = time.perf_counter()
-        df, amounts = _staged(wh, table, built)
+        # Keys that are still to be mended can't be looked up yet.
+        orders = loaded["fact_orders"].select("order_id") if "fact_orders" in loaded and mends is None else None
+        df, amounts = _staged(wh, table, built, orders)
         if mends is not None:
             df = quality.mend_keys(table, df, mends)
         checked = check_rows(table, df, loaded, calendar, amounts)

@@ -25,6 +25,25 @@ def test_dense_ids_dense_and_sparse_orders(spark):
         assert got == [(k, 10 + i) for i, k in enumerate(keys)]
 
 
+def test_dense_ids_tell_which_rows_have_a_parent(spark):
+    rng = random.Random(4)
+    # Half of the rows name one order; some name none, or one that isn't there.
+    refs = [rng.choice(["hot", "hot", None, f"O{rng.randrange(300)}"]) for _ in range(2000)]
+    df = spark.createDataFrame(list(enumerate(refs)), "feed_row long, order_id string").repartition(5)
+    there = {"hot", *(f"O{i}" for i in range(0, 300, 2))}
+    parents = spark.createDataFrame([(o,) for o in there], "order_id string")
+    out = dense_ids(df, "feed_row", "id", rows_per_bucket=97, parents=parents)
+    got = sorted((r.feed_row, r.id, r.order_id, r._has_order_id) for r in out.collect())
+    assert got == [(i, i + 1, o, True if o in there else None) for i, o in enumerate(refs)]
+
+
+def test_first_row_picked_whole(spark):
+    rows = [(3, "a", None, "x"), (1, "a", "p", None), (2, "a", "q", "y"), (5, "b", None, None), (6, None, "z", "z")]
+    df = spark.createDataFrame(rows, "feed_row long, k string, u string, v string")
+    got = {(r.k, r.feed_row, r.u, r.v) for r in first_per_key(df, ["k"], "feed_row", whole=True).collect()}
+    assert got == {("a", 1, "p", None), ("b", 5, None, None), (None, 6, "z", "z")}
+
+
 def test_running_max_before(spark):
     rng = random.Random(5)
     vals = [rng.choice([None, rng.randint(0, 1000)]) for _ in range(800)]
