@@ -7,6 +7,8 @@ every rank or limit expressible to the optimizer.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from starmart.plans.reports import (
 
 LIFECYCLE = {"submitted": "Submitted", "in_progress": "In Progress", "delivered": "Delivered", "cancelled": "Cancelled"}
 
+LINES_PER_PART = 500_000
+
 
 def _month_index(d) -> F.Column:
     return F.year(d) * 12 + F.month(d) - 1
@@ -373,11 +377,20 @@ def order_amount_reconciliation(wh) -> DataFrame:
 
 
 def item_revenue_by_month(wh) -> DataFrame:
-    """Units, distinct orders and revenue for every item in every calendar month."""
-    per = calendar_lines(wh).groupBy("year", "month", "item_name").agg(
-        F.count(F.lit(1)).alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+    """Units, distinct orders and revenue for every item in every calendar month.
+
+    An order's lines meet their order in one of as many parts as there are
+    `LINES_PER_PART` lines, so a task holds no more of them when the feed grows. They
+    are summed per order and item there, which makes counting orders a plain count.
+    """
+    parts = math.ceil(wh.lines.count() / LINES_PER_PART) or 1
+    per_order = calendar_lines(wh, parts).groupBy("order_id", "year", "month", "item_name").agg(
+        F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")
+    )
+    per = per_order.groupBy("year", "month", "item_name").agg(
+        F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
     )
     return per.select(F.col("year").cast("int"), F.col("month").cast("int"), "item_name", "units", "orders", "revenue")
 

@@ -1,12 +1,14 @@
 """Merged menu items, feed profiles and open orders on small made-up rows."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
 from starmart.plans import analytics, menu, profile
+from starmart.plans.calendar import DEFAULT_CALENDAR
 from starmart.sources import sinks
 from starmart.sources.feeds import FEED_COLUMNS, Feeds
 
@@ -28,6 +30,23 @@ def test_items_of_one_dish_become_one(spark, tmp_path):
     assert {(r.item_id, r.lines, r.revenue) for r in again.collect()} == {(i, n, v) for i, _, _, n, v in found}
 
 
+def test_item_revenue_is_cut_into_parts_by_its_lines(spark, monkeypatch):
+    monkeypatch.setattr(analytics, "LINES_PER_PART", 10)
+    lines = [(f"O{i % 40}", f"I{i % 3}", D(i % 7)) for i in range(125)]
+    wh = SimpleNamespace(
+        calendar=DEFAULT_CALENDAR,
+        lines=spark.createDataFrame(lines, "order_id string, item_name string, price decimal(10,2)"),
+        fact_orders=spark.createDataFrame([(f"O{i}", dt.date(2024, 1 + i % 2, 1)) for i in range(39)], "order_id string, order_date date"),
+    )
+    out = analytics.item_revenue_by_month(wh)
+    want = {}
+    for order, item, price in lines:
+        if order != "O39":
+            want.setdefault((2024, 1 + int(order[1:]) % 2, item), []).append((order, price))
+    assert {tuple(r) for r in out.collect()} == {(*k, len(v), len({o for o, _ in v}), sum(p for _, p in v)) for k, v in want.items()}
+    assert re.search(r"hashpartitioning\(order_id#\d+, 13\)", out._jdf.queryExecution().toString())
+
+
 def test_profile_of_a_feed(spark):
     frames = {f: spark.createDataFrame([], "feed_row bigint, " + ", ".join(f"{c} string" for c in cs)) for f, cs in FEED_COLUMNS.items()}
     frames["raw_preferences"] = spark.createDataFrame(
