@@ -30,6 +30,8 @@ def merge_item_variants(items: DataFrame, lines: DataFrame, root: str) -> DataFr
     sinks.replace(items.join(dishes.select("item_id"), "item_id", "left_semi"), f"{root}/dim_items")
     kept = dishes.where("merged_items > 1").select("dish", F.col("item_id").alias("_kept"))
     moved = items.select("item_id", dish_key(F.col("item_name")).alias("dish")).join(kept, "dish").where("item_id <> _kept").drop("dish")
+    # Stored, its size is known before lines meet it: they stay where they are, however many name one item.
+    moved = sinks.replace(moved, f"{root}/moved_items")
     merged = lines.join(moved, "item_id", "left").withColumn("item_id", F.coalesce("_kept", "item_id"))
     sinks.replace(merged.select(*lines.columns), f"{root}/fact_order_items")
     return dishes.drop("dish")

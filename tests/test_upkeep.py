@@ -26,6 +26,7 @@ def test_items_of_one_dish_become_one(spark, tmp_path):
     kept, moved = sinks.current(spark, f"{root}/dim_items"), sinks.current(spark, f"{root}/fact_order_items")
     assert {r.item_id for r in kept.collect()} == {2, 4, 5, 6}
     assert {(r.order_item_id, r.item_id, r.price) for r in moved.collect()} == {(1, 2, D(2)), (2, 2, D(3)), (3, 2, None), (4, 2, D(1)), (5, 2, D(1)), (6, 5, None)}
+    assert {tuple(r) for r in sinks.current(spark, f"{root}/moved_items").collect()} == {(1, 2), (3, 2), (7, 6)}
     again = menu.merge_item_variants(kept, moved, str(tmp_path / "again"))
     assert {(r.item_id, r.lines, r.revenue) for r in again.collect()} == {(i, n, v) for i, _, _, n, v in found}
 
