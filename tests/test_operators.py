@@ -4,10 +4,11 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import first_per_key
-from starmart.operators.ordered import dense_ids, running_max_before
+from starmart.operators.ordered import dense_ids, running_max_before, value_at_rank
 from starmart.operators.quantiles import exact_percentiles
 from starmart.operators.sampling import sample_per_group
 
@@ -113,3 +114,10 @@ def test_percentile_plan_has_no_python(spark):
     df = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
     plan = exact_percentiles(df, ["g"], "v", {"p": Fraction(1, 2)})._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("values", [list(range(10, 40)), [v**4 for v in range(30)]])
+def test_value_at_rank_over_several_buckets(spark, values):
+    df = spark.createDataFrame([(v,) for v in reversed(values)], "v bigint")
+    assert [value_at_rank(df, "v", r, rows_per_bucket=7) for r in (1, 7, 8, 30)] == [values[0], values[6], values[7], values[29]]
+    assert value_at_rank(df, "v", 31, rows_per_bucket=7) is None

@@ -80,3 +80,14 @@ def test_refresh_with_the_latest_tenth(spark, small_dir, tmp_path):
     refresh.refresh_warehouse(spark, parts, latest)
     load.build_warehouse(spark, feeds, whole)
     assert _contents(spark, parts) == _contents(spark, whole)
+
+
+def test_splitting_feeds_moves_no_rows(spark, small_dir):
+    feeds = Feeds.from_parquet(spark, small_dir)
+    earlier, latest = feeds.split_latest(10)
+    for name, feed in feeds.by_name().items():
+        first, last = earlier.by_name()[name], latest.by_name()[name]
+        assert last.count() == feed.count() // 10 and first.count() + last.count() == feed.count()
+        assert first.isEmpty() or last.isEmpty() or first.agg(F.max("feed_row")).first()[0] < last.agg(F.min("feed_row")).first()[0]
+        for part in (first, last):
+            assert "Exchange" not in part._jdf.queryExecution().executedPlan().toString()
