@@ -88,24 +88,32 @@ def check_rows(
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
-def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame], orders: DataFrame | None) -> tuple[DataFrame, dict[str, str]]:
+def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame], orders: DataFrame | None, mends: DataFrame | None) -> tuple[DataFrame, dict[str, str]]:
     """The table as its loader builds it, with the feed text of its money columns.
 
     With `orders`, the ids of loaded orders, lines and statuses tell whether theirs is among them.
+    With `mends`, orphan keys are replaced (see `quality.mend_keys`); those of lines and statuses
+    before their order is looked up, so that they too find it without moving to it.
 
     Lines resolve item names against the item dimension already written in
     this run (every name is there: items come from the same feed), rather
     than building the dimension again.
     """
     at = loaders.load_time_literal(wh.loaded_at)
+
+    def mended(df: DataFrame, row_key: str | None = None) -> DataFrame:
+        return df if mends is None else quality.mend_keys(table, df, mends, row_key)
+
     if table == "fact_orders":
-        return loaders.stage_fact_orders(wh.feeds.orders, whole=True).withColumn("created_at", at), {"subtotal": "subtotal_text", "total": "total_text"}
+        rows = loaders.stage_fact_orders(wh.feeds.orders, whole=True).withColumn("created_at", at)
+        return mended(rows), {"subtotal": "subtotal_text", "total": "total_text"}
     if table == "fact_order_items":
-        items = loaders.stage_fact_order_items(wh.feeds.order_items, built["dim_items"], orders).withColumn("created_at", at)
-        return items, {"price": "price_text"}
+        kept = mended(loaders.kept_lines(wh.feeds.order_items), "feed_row")
+        return loaders.number_lines(kept, wh.feeds.order_items, built["dim_items"], orders).withColumn("created_at", at), {"price": "price_text"}
     if table == "fact_order_status":
-        return loaders.stage_fact_order_status(wh.feeds.order_status, orders).withColumn("created_at", at), {}
-    return wh.table(table), {}
+        kept = mended(loaders.kept_statuses(wh.feeds.order_status), "feed_row")
+        return loaders.number_statuses(kept, wh.feeds.order_status, orders).withColumn("created_at", at), {}
+    return mended(wh.table(table)), {}
 
 
 def build_warehouse(
@@ -132,11 +140,8 @@ def build_warehouse(
     counts = []
     for table in TABLES:
         started = time.perf_counter()
-        # Keys that are still to be mended can't be looked up yet.
-        orders = loaded["fact_orders"].select("order_id") if "fact_orders" in loaded and mends is None else None
-        df, amounts = _staged(wh, table, built, orders)
-        if mends is not None:
-            df = quality.mend_keys(table, df, mends)
+        orders = loaded["fact_orders"].select("order_id") if "fact_orders" in loaded else None
+        df, amounts = _staged(wh, table, built, orders, mends)
         checked = check_rows(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields] + ([] if mends is None else ["repaired"])
         # One write per table: rows land under state=loaded or state=quarantined.

@@ -252,10 +252,11 @@ def recover_orphan_keys(wh) -> DataFrame:
     )
 
 
-def mend_keys(table: str, df: DataFrame, mends: DataFrame) -> DataFrame:
+def mend_keys(table: str, df: DataFrame, mends: DataFrame, row_key: str | None = None) -> DataFrame:
     """A table's rows with their orphan keys replaced, and whether a row had one in `repaired`.
 
     `mends` gives the `parent_key` to use for each `child` column and `orphan_value`.
+    `row_key` names a unique column of rows that have no primary key yet.
     """
     out = df.withColumn("repaired", F.lit(False))
     for child, col, parent, _ in FOREIGN_KEYS:
@@ -263,7 +264,7 @@ def mend_keys(table: str, df: DataFrame, mends: DataFrame) -> DataFrame:
             continue
         known = mends.where(F.col("child") == f"{table}.{col}").select(F.col("orphan_value").alias("_value"), F.col("parent_key").alias("_mended"))
         # Rows without a parent (guest orders) join on their own key, or they would all meet in one task.
-        own = F.coalesce(F.col(col), F.concat(F.lit("without: "), F.col(PRIMARY_KEYS[table]).cast("string")))
+        own = F.coalesce(F.col(col), F.concat(F.lit("without: "), F.col(row_key or PRIMARY_KEYS[table]).cast("string")))
         mended = F.when(F.col(col).isNotNull(), F.col("_mended"))
         out = (
             out.withColumn("_value", own)

@@ -50,3 +50,10 @@ def test_what_loads_unmended_loads_unchanged(spark, data_root, tmp_path, name):
         assert plain[table].rows_loaded + plain[table].rows_quarantined == mended[table].rows_loaded + mended[table].rows_quarantined
         assert a.table(table).drop("created_at", "updated_at").exceptAll(b.table(table).drop("created_at", "updated_at")).isEmpty(), table
         assert b.table(table).count() == b.table(table).select(PRIMARY_KEYS[table]).distinct().count()
+
+
+def test_mended_rows_know_their_order_before_they_are_checked(spark, tmp_path, monkeypatch):
+    seen, check = {}, load.check_rows
+    monkeypatch.setattr(load, "check_rows", lambda table, df, *rest: seen.update({table: df.columns}) or check(table, df, *rest))
+    load.load_repaired(spark, _feeds(spark, FIRST, UNTIDY), str(tmp_path))
+    assert "_has_order_id" in seen["fact_order_items"] and "_has_order_id" in seen["fact_order_status"]
