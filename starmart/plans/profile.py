@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.sources.feeds import FEED_COLUMNS, Feeds
 
+ROWS_PER_TASK = 250_000
+
 
 def text_format(text: Column) -> Column:
     """The text with 9 for every digit, A for every capital and a for every small letter of ASCII."""
@@ -21,6 +27,32 @@ def _most(value: str, cells: str) -> Column:
     return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(cells), F.col(value))))
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different cells of each column of a batch, with the number of rows that hold them."""
+    for batch in batches:
+        for name in batch.schema.names:
+            found = pc.value_counts(batch.column(name))
+            names = pa.repeat(pa.scalar(name), len(found))
+            yield pa.RecordBatch.from_arrays([names, found.field("values"), found.field("counts")], ["column_name", "value", "cells"])
+
+
+def count_cells(feeds: Feeds, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """How many cells hold each value: feed, column_name, value, cells. Missing cells have a null value.
+
+    Most order ids and times are hardly repeated, so a task that gathered the values of all it
+    reads would hold nearly all of it. Cells are counted a batch at a time instead, and then
+    by value in as many tasks as the number of rows asks for.
+    """
+    counted = [
+        df.select(*FEED_COLUMNS[feed]).mapInArrow(_counted, "column_name string, value string, cells bigint").select(F.lit(feed).alias("feed"), "*")
+        for feed, df in feeds.by_name().items()
+    ]
+    rows = sum(df.count() for df in feeds.by_name().values())
+    key = ["feed", "column_name", "value"]
+    tasks = max(feeds.members.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+    return reduce(DataFrame.unionAll, counted).repartition(tasks, *key).groupBy(*key).agg(F.sum("cells").alias("cells"))
+
+
 def profile_feeds(feeds: Feeds) -> DataFrame:
     """One row per feed and column: its gaps, distinct values, lengths, and most frequent value and format.
 
@@ -30,15 +62,10 @@ def profile_feeds(feeds: Feeds) -> DataFrame:
     """
     spark = feeds.members.sparkSession
     columns = spark.createDataFrame([(f, c) for f, cs in FEED_COLUMNS.items() for c in cs], "feed string, column_name string")
-    stacked = []
-    for feed, df in feeds.by_name().items():
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in FEED_COLUMNS[feed]]))
-        stacked.append(df.select(F.lit(feed).alias("feed"), cells.alias("c")).select("feed", "c.*", F.lit(1).alias("cells")))
-    none = columns.select("*", F.lit(None).cast("string").alias("value"), F.lit(0).alias("cells"))
+    none = columns.select("*", F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("cells"))
 
     by = ["feed", "column_name"]
-    values = reduce(DataFrame.unionAll, [*stacked, none]).groupBy(*by, "value").agg(F.sum("cells").alias("cells"))
-    formats = values.groupBy(*by, text_format(F.col("value")).alias("format")).agg(
+    formats = count_cells(feeds).unionAll(none).groupBy(*by, text_format(F.col("value")).alias("format")).agg(
         F.sum("cells").alias("format_cells"),
         F.count("value").alias("values"),
         F.min(F.char_length("value")).alias("min_length"),

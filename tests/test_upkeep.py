@@ -61,6 +61,15 @@ def test_profile_of_a_feed(spark):
     assert found["raw_orders", "Total"] == (0, 0, 0, None, None, None, 0, 0, None, 0)
 
 
+def test_cells_are_counted_in_more_tasks_for_more_rows(spark):
+    rows = 40 * spark.sparkContext.defaultParallelism
+    frames = {f: spark.createDataFrame([], ", ".join(["feed_row bigint", *[f"{c} string" for c in cs]])) for f, cs in FEED_COLUMNS.items()}
+    frames["raw_preferences"] = spark.range(rows).select(F.col("id").alias("feed_row"), F.col("id").cast("string").alias("MemberID"), F.lit("Tea").alias("Preference"))
+    found = profile.count_cells(Feeds(*frames.values()), rows_per_task=10)
+    assert found.rdd.getNumPartitions() == rows // 10
+    assert found.count() == rows + 1 and found.where("value = 'Tea'").first().cells == rows
+
+
 def test_open_orders_carry_over_midnight(spark):
     at = lambda day, hour, minute=0: dt.datetime(2024, 3, day, hour, minute)
     spans = {
