@@ -88,10 +88,25 @@ def check_rows(
     return out.drop(*[c for c in out.columns if c.startswith("_has_")])
 
 
-def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame], orders: DataFrame | None, mends: DataFrame | None) -> tuple[DataFrame, dict[str, str]]:
+def _with_member_known(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """Orders with `_has_member_id`: true if their member is among `members`, else null.
+
+    Only the two ids of an order move to the members, and only the ids of orders
+    without theirs come back; the orders stay where their first row was picked.
+    """
+    named = orders.select("order_id", "member_id").where(F.col("member_id").isNotNull())
+    orphans = named.join(members.select("member_id"), "member_id", "left_anti").select("order_id", F.lit(True).alias("_orphan"))
+    known = F.col("member_id").isNotNull() & F.col("_orphan").isNull()
+    return orders.join(orphans, "order_id", "left").withColumn("_has_member_id", F.when(known, F.lit(True))).drop("_orphan")
+
+
+def _staged(
+    wh: Warehouse, table: str, built: dict[str, DataFrame], loaded: dict[str, DataFrame], mends: DataFrame | None
+) -> tuple[DataFrame, dict[str, str]]:
     """The table as its loader builds it, with the feed text of its money columns.
 
-    With `orders`, the ids of loaded orders, lines and statuses tell whether theirs is among them.
+    `loaded` holds the tables loaded before. Orders are told whether their member is there.
+    With orders there, the ids of loaded orders, lines and statuses tell whether theirs is among them.
     With `mends`, orphan keys are replaced (see `quality.mend_keys`); those of lines and statuses
     before their order is looked up, so that they too find it without moving to it.
 
@@ -100,13 +115,14 @@ def _staged(wh: Warehouse, table: str, built: dict[str, DataFrame], orders: Data
     than building the dimension again.
     """
     at = loaders.load_time_literal(wh.loaded_at)
+    orders = loaded["fact_orders"].select("order_id") if "fact_orders" in loaded else None
 
     def mended(df: DataFrame, row_key: str | None = None) -> DataFrame:
         return df if mends is None else quality.mend_keys(table, df, mends, row_key)
 
     if table == "fact_orders":
         rows = loaders.stage_fact_orders(wh.feeds.orders, whole=True).withColumn("created_at", at)
-        return mended(rows), {"subtotal": "subtotal_text", "total": "total_text"}
+        return _with_member_known(mended(rows), loaded["dim_members"]), {"subtotal": "subtotal_text", "total": "total_text"}
     if table == "fact_order_items":
         kept = mended(loaders.kept_lines(wh.feeds.order_items), "feed_row")
         return loaders.number_lines(kept, wh.feeds.order_items, built["dim_items"], orders).withColumn("created_at", at), {"price": "price_text"}
@@ -140,15 +156,14 @@ def build_warehouse(
     counts = []
     for table in TABLES:
         started = time.perf_counter()
-        orders = loaded["fact_orders"].select("order_id") if "fact_orders" in loaded else None
-        df, amounts = _staged(wh, table, built, orders, mends)
+        df, amounts = _staged(wh, table, built, loaded, mends)
         checked = check_rows(table, df, loaded, calendar, amounts)
         columns = [f.name for f in SCHEMAS[table].fields] + ([] if mends is None else ["repaired"])
         # One write per table: rows land under state=loaded or state=quarantined.
         # Counts are read back from the Parquet footers, which costs no scan.
         state = F.when(F.col(REASON).isNull(), F.lit(LOADED)).otherwise(F.lit(QUARANTINED))
         out = checked.select(*columns, REASON, state.alias(STATE))
-        out.write.mode("overwrite").partitionBy(STATE).parquet(f"{base}/{table}")
+        out.write.mode("overwrite").partitionBy(STATE).parquet(f"{base}/{table}", compression=sinks.COMPRESSION)
         loaded[table] = _read_state(spark, [base], table, LOADED, SCHEMAS[table])
         quarantine_schema = T.StructType([*SCHEMAS[table].fields, T.StructField(REASON, T.StringType())])
         n = {

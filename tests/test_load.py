@@ -1,6 +1,7 @@
 """The full load: quarantine cascade, atomic publish, rerun after a stop, incremental merges."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -197,3 +198,20 @@ def test_stored_reports_and_months_add_up(spark, loaded, tmp_path):
     # O9, quarantined for its date, and its status row.
     late = {r.table_name: (r.rows_loaded, r.rows_quarantined) for r in months if r.year == 2026}
     assert late == {"fact_orders": (0, 1), "fact_order_status": (0, 1)}
+
+
+def test_only_ids_of_orders_move_to_their_members(spark):
+    feed = "feed_row bigint, OrderID string, MemberID string, StoreID string, CampaignID string, OrderDate string, SubTotal string, Total string"
+    rows = [(1, "O1", "M1"), (2, "O2", None), (3, "O3", "gone"), (4, "O1", "gone")]
+    orders = spark.createDataFrame([(*r, "S1", None, "01/05/2023", "1", "1") for r in rows], feed)
+    members = spark.createDataFrame([("M1",), ("M2",)], "member_id string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        out = load._with_member_known(loaders.stage_fact_orders(orders, whole=True), members)
+        plan = out._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        assert {r.order_id: r._has_member_id for r in out.collect()} == {"O1": True, "O2": None, "O3": None}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    moved = re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\(member_id", plan)
+    assert moved and max(map(int, moved)) <= 2
