@@ -32,7 +32,7 @@ def store_by_order(stored, root: str, rows_per_bucket: int = ROWS_PER_BUCKET) ->
     for table, df in tables.items():
         name = f"{table}_{run}".replace("-", "_")
         by_order = df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
-        by_order.option("path", f"{root}/{run}/{table}").saveAsTable(name)
+        by_order.option("path", f"{root}/{run}/{table}").option("compression", sinks.COMPRESSION).saveAsTable(name)
         found[table] = stored.spark.table(name)
     return found
 
