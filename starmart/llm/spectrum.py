@@ -15,8 +15,9 @@ _STEPS = 40
 
 
 def eigenvalues_above(matrix: np.ndarray, shift: float) -> int:
-    """How many eigenvalues of a symmetric matrix exceed `shift`, by LDL' with complete pivoting."""
-    rest, above = matrix - shift * np.eye(len(matrix)), 0
+    """How many eigenvalues of a symmetric matrix exceed `shift` by more than rounding, by LDL' with complete pivoting."""
+    rounding = len(matrix) * np.finfo(float).eps * np.abs(matrix).sum(axis=1).max(initial=0.0)
+    rest, above = matrix - (shift + rounding) * np.eye(len(matrix)), 0
     while len(rest):
         diagonal = np.abs(np.diagonal(rest))
         off = np.abs(rest)
