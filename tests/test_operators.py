@@ -38,6 +38,21 @@ def test_dense_ids_tell_which_rows_have_a_parent(spark):
     assert got == [(i, i + 1, o, True if o in there else None) for i, o in enumerate(refs)]
 
 
+def test_values_move_once_to_be_looked_up(spark):
+    df = spark.createDataFrame([(i, f"O{i // 3}") for i in range(300)], "feed_row long, order_id string")
+    parents = spark.createDataFrame([("O1",)], "order_id string")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        out = dense_ids(df, "feed_row", "id", rows_per_bucket=50, parents=parents)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "order_id" in line.split("hashpartitioning")[1]]
+    # The values of the rows and those of the parents.
+    assert len(moves) == 2
+
+
 def test_first_row_picked_whole(spark):
     rows = [(3, "a", None, "x"), (1, "a", "p", None), (2, "a", "q", "y"), (5, "b", None, None), (6, None, "z", "z")]
     df = spark.createDataFrame(rows, "feed_row long, k string, u string, v string")
