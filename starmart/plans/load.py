@@ -240,6 +240,9 @@ class StoredWarehouse:
     `parts` names earlier runs whose loaded rows a table keeps; by default as stored.
     """
 
+    # Rows without their parent were quarantined.
+    references_hold = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -280,6 +283,16 @@ class StoredWarehouse:
         items = self.table("dim_items").select("item_id", "item_name")
         return self.table("fact_order_items").join(items, "item_id").select("order_id", "item_name", "price")
 
+    @property
+    def item_lines(self) -> DataFrame:
+        """Loaded order lines by item: order_id, item (its id, which is shorter to move than its name), price."""
+        return self.table("fact_order_items").select("order_id", F.col("item_id").alias("item"), "price")
+
+    def name_items(self, df: DataFrame) -> DataFrame:
+        """df with item_name in place of the `item` of `item_lines`."""
+        items = self.table("dim_items").select(F.col("item_id").alias("item"), "item_name")
+        return df.join(items, "item").drop("item")
+
     @property
     def statuses(self) -> DataFrame:
         return self.table("fact_order_status").select("order_id", "status", "status_timestamp")

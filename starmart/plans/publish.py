@@ -34,23 +34,28 @@ def write_reports(spark: SparkSession, wh, out_root: str) -> dict[str, DataFrame
 
     A sorted DataFrame is written as range-partitioned part files in order,
     so reading the parts in name order gives the report's sort order.
+    """
+    return {name: sinks.replace(build(wh), f"{out_root.rstrip('/')}/{name}") for name, build in STANDARD_REPORTS.items()}
+
+
+def publish_reports(spark: SparkSession, wh, out_root: str) -> DataFrame:
+    """Write the standard reports from feeds. Returns one row per report: report_name, report_rows.
+
     All four reports read the orders, which are built once and kept in the shared folder.
     """
     shared_dir(spark)
     orders = wh.fact_orders.select("order_id", "member_id", "store_id", "campaign_id", "order_date", "total").checkpoint()
     wh = copy(wh)
     wh.fact_orders = orders
-    return {name: sinks.replace(build(wh), f"{out_root.rstrip('/')}/{name}") for name, build in STANDARD_REPORTS.items()}
-
-
-def publish_reports(spark: SparkSession, wh, out_root: str) -> DataFrame:
-    """Write the standard reports. Returns one row per report: report_name, report_rows."""
     counts = [(name, report.count()) for name, report in write_reports(spark, wh, out_root).items()]
     return spark.createDataFrame(counts, "report_name string, report_rows bigint")
 
 
 def report_totals(spark: SparkSession, wh, out_root: str) -> DataFrame:
-    """Write the standard reports. Returns one row per report: report_name, report_rows, report_total."""
+    """Write the standard reports of a stored warehouse. Returns one row per report: report_name, report_rows, report_total.
+
+    Its tables are read where they are stored, so none is copied first.
+    """
     totals = [
         report.agg(F.count("*").alias("report_rows"), F.sum(REPORT_AMOUNTS[name]).cast("decimal(20,2)").alias("report_total"))
         .select(F.lit(name).alias("report_name"), "*")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -200,6 +201,26 @@ def test_stored_reports_and_months_add_up(spark, loaded, tmp_path):
     assert late == {"fact_orders": (0, 1), "fact_order_status": (0, 1)}
 
 
+def test_stored_orders_are_not_copied_for_reports(spark, loaded, tmp_path, monkeypatch):
+    from starmart.plans import publish
+
+    wh = load.StoredWarehouse(spark, loaded[1])
+
+    def copied(self, *args):
+        raise AssertionError("stored orders are copied")
+
+    monkeypatch.setattr(type(wh.fact_orders), "checkpoint", copied)
+    assert publish.report_totals(spark, wh, str(tmp_path)).count() == 4
+
+
+def test_texts_of_valid_amounts_stay_behind(spark):
+    feed = "feed_row bigint, OrderID string, MemberID string, StoreID string, CampaignID string, OrderDate string, SubTotal string, Total string"
+    # Made-up amounts, valid and not.
+    orders = spark.createDataFrame([(1, "O1", None, "S1", None, "01/05/2023", "1.5", "$5"), (2, "O2", None, "S1", None, "01/05/2023", None, "100000000")], feed)
+    got = {r.order_id: (r.subtotal, r.subtotal_text, r.total, r.total_text) for r in loaders.stage_fact_orders(orders, whole=True).collect()}
+    assert got == {"O1": (Decimal("1.50"), None, None, "$5"), "O2": (None, None, None, "100000000")}
+
+
 def test_only_ids_of_orders_move_to_their_members(spark):
     feed = "feed_row bigint, OrderID string, MemberID string, StoreID string, CampaignID string, OrderDate string, SubTotal string, Total string"
     rows = [(1, "O1", "M1"), (2, "O2", None), (3, "O3", "gone"), (4, "O1", "gone")]
